@@ -1,0 +1,45 @@
+"""Frequent items in bounded memory.
+
+Each task keeps a Misra-Gries summary of at most ``counters`` items: Arrow
+batches are counted, merged into the summary, and whenever it outgrows its
+size the (counters+1)-th largest count is subtracted from every item and the
+non-positive ones leave. Summed over tasks, every estimate is at most the true
+count and at least the true count minus ``N / (counters + 1)``, where N is the
+number of occurrences. The merged summaries hold at most tasks x counters rows,
+however many distinct items the input has.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loomwork.operators.ranking import top_k
+
+
+def _summarize(batches: Iterator[pd.DataFrame], column: str, counters: int) -> Iterator[pd.DataFrame]:
+    summary = pd.Series(dtype="int64")
+    for batch in batches:
+        counts = batch[column].value_counts()
+        summary = summary.add(counts, fill_value=0).astype("int64")
+        if len(summary) > counters:
+            cut = summary.nlargest(counters + 1).iloc[-1]
+            summary = summary[summary > cut] - cut
+    yield pd.DataFrame({column: summary.index.astype(object), "n_est": summary.to_numpy(dtype="int64")})
+
+
+def frequent_items(df: DataFrame, column: str, counters: int = 2000) -> DataFrame:
+    """Under-estimated counts of the frequent values of ``column``."""
+    schema = f"{column} string, n_est bigint"
+    summaries = df.select(column).mapInPandas(lambda it: _summarize(it, column, counters), schema)
+    return summaries.groupBy(column).agg(F.sum("n_est").alias("n_est"))
+
+
+def approx_top_k(df: DataFrame, column: str, k: int, counters: int = 2000) -> DataFrame:
+    """The ``k`` values of ``column`` with the largest estimated counts, ranked."""
+    estimates = frequent_items(df, column, counters)
+    ranked = top_k(estimates, [F.col("n_est").desc(), F.col(column)], k)
+    return ranked.select("rank", column, "n_est")
