@@ -121,6 +121,32 @@ def best_product_by_quantity_job(spark: SparkSession, csv_paths: Sequence[str],
     return _finish(result, keyed_line(F.col("quantity"), F.col("stock_code")), out)
 
 
+# Upsert of per-file results into a kept table.
+
+PERIOD_REVENUE_SCHEMA = "customer_id string, revenue double, period string"
+
+
+def merge_period_revenue_job(spark: SparkSession, csv_paths: str | Sequence[str], table: str) -> None:
+    """Replace, in the kept table at ``table``, the periods of the given export files.
+
+    The table is partitioned by period and written with dynamic partition
+    overwrite: the partitions of the periods in this run are replaced whole
+    and all other periods stay untouched, so running a file again, or a late
+    file of an earlier period, never double counts.
+    """
+    revenue = ops.customer_period_revenue(scan_retail_csv(spark, csv_paths))
+    (
+        revenue.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("period")
+        .parquet(table)
+    )
+
+
+def read_period_revenue(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(PERIOD_REVENUE_SCHEMA).parquet(table).select("period", "customer_id", "revenue")
+
+
 # Reference SQL over the tables, registered as views under their names.
 
 _KNOWN = "customer_id IS NOT NULL AND customer_id <> ''"

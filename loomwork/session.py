@@ -7,6 +7,7 @@ executor, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -34,18 +36,20 @@ def build_session(master: str | None = None, app_name: str = "loomwork", conf: d
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Reads ``spark.checkpoint.dir`` or the directory set on the SparkContext.
-    Raises when neither is set: writing to a machine-local folder would lose
-    data on a cluster.
+    Reads the directory set on the SparkContext or ``spark.checkpoint.dir``.
+    When neither is set, a local-mode session (one machine, as in tests) gets
+    a fresh temporary folder; any other session raises, because a
+    machine-local folder would lose data when an executor is lost.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared work folder: set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
