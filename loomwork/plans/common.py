@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from loomwork.session import checkpoint_root
+
 
 def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as Parquet to ``folder`` and return the written table.
@@ -14,3 +16,13 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def reused(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the session's shared checkpoint folder.
+
+    For intermediate tables read several times in one job: later reads use
+    the saved files instead of recomputing the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

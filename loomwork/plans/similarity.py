@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loomwork import tables
 from loomwork.operators import pairs
 from loomwork.operators import similarity as ops
-from loomwork.plans.common import materialize
+from loomwork.plans.common import materialize, reused
 from loomwork.sources.keyed_text import keyed_line, write_keyed_lines
 from loomwork.sources.papers import scan_papers_jsonl
 
@@ -100,12 +100,12 @@ def same_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_paper_pairs(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
     docs = ops.documents(_papers(spark, folder))
-    return pairs.similar_pairs(docs, ops.paper_vectors(docs), threshold)
+    return pairs.similar_pairs(docs, reused(ops.paper_vectors(docs)), threshold)
 
 
 def approx_similar_papers_for_all(spark: SparkSession, folder: str) -> DataFrame:
     docs = ops.documents(_papers(spark, folder))
-    return pairs.approx_best_match_for_all(docs, ops.paper_vectors(docs))
+    return pairs.approx_best_match_for_all(docs, reused(ops.paper_vectors(docs)))
 
 
 # File-to-file job over JSON Lines exports.
