@@ -15,9 +15,9 @@ same terms and every weight differs by at most ``EQUAL_TOLERANCE``.
 Partitioning: the papers are hash-partitioned by id once, moving only the
 text. Every later grouping and join is keyed by id (plus sentence or term),
 so Spark plans no further exchange for the whole vectorization; one long
-abstract stays one task's work. Sums over a group are taken in sorted order,
-so a paper's vector does not depend on partitioning or task order, and exact
-copies get bit-identical vectors.
+abstract stays one task's work. The sums inside a vector are window sums,
+added in sort order, so a paper's vector does not depend on partitioning or
+task order, and exact copies get bit-identical vectors.
 """
 
 from __future__ import annotations
@@ -34,11 +34,6 @@ EQUAL_TOLERANCE = 1e-12
 QUERY_BROADCAST_LIMIT = 1_000_000
 
 
-def sorted_sum(values: Column) -> Column:
-    """Aggregate: the sum of ``values`` added in ascending order."""
-    return F.aggregate(F.array_sort(F.collect_list(values)), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-
-
 def paper_text(papers: DataFrame) -> DataFrame:
     """Id and summary with every line feed replaced by one space."""
     return papers.select("id", text.newlines_to_spaces(F.col("summary")).alias("summary"))
@@ -84,47 +79,58 @@ def paper_vocabulary(tokens: DataFrame) -> DataFrame:
     )
 
 
+def _whole(window):
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def sentence_tfidf(docs: DataFrame) -> DataFrame:
     """Unit-length TF-IDF weights per sentence, the corpus being the paper's sentences.
 
-    Built from aggregations keyed by id alone, so the id partitioning of
-    ``docs`` serves all of them: per term, its sentences and counts are
-    gathered to weigh each occurrence; per sentence, its weights are gathered
-    to normalize them.
+    Sentence frequencies and sentence norms are window aggregates whose
+    partitions all start with id, so the id partitioning of ``docs`` serves
+    them without another exchange. A window adds its rows in sort order,
+    here by term, so each norm is the same whatever order the rows came in.
     """
     tokens = docs.select("id", "n_sentences", F.posexplode("sentences").alias("sentence_no", "sentence")).select(
         "id", "n_sentences", "sentence_no", F.explode(text.sentence_terms(F.col("sentence"))).alias("term")
     )
     bow = tokens.groupBy("id", "n_sentences", "sentence_no", "term").agg(F.count("*").alias("tf"))
-    per_term = bow.groupBy("id", "n_sentences", "term").agg(F.collect_list(F.struct("sentence_no", "tf")).alias("occ"))
-    weighed = F.transform(
-        F.col("occ"),
-        lambda o: F.struct(
-            o["sentence_no"].alias("sentence_no"),
-            (o["tf"] * F.log2(F.col("n_sentences") / F.size("occ"))).alias("w"),
-        ),
-    )
-    weights = per_term.select("id", "term", F.inline(weighed)).where(F.col("w") != 0)
-    per_sentence = weights.groupBy("id", "sentence_no").agg(F.collect_list(F.struct("term", "w")).alias("ws"))
-    squares = F.array_sort(F.transform("ws", lambda x: x["w"] * x["w"]))
-    norm = F.sqrt(F.aggregate(squares, F.lit(0.0).cast("double"), lambda acc, x: acc + x))
-    unit = F.transform("ws", lambda x: F.struct(x["term"].alias("term"), (x["w"] / F.col("norm")).alias("weight")))
-    return per_sentence.withColumn("norm", norm).select("id", "sentence_no", F.inline(unit))
+    per_term = Window.partitionBy("id", "term")
+    weights = bow.select(
+        "id",
+        "sentence_no",
+        "term",
+        (F.col("tf") * F.log2(F.col("n_sentences") / F.count("*").over(per_term))).alias("w"),
+    ).where(F.col("w") != 0)
+    per_sentence = _whole(Window.partitionBy("id", "sentence_no").orderBy("term"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(per_sentence))
+    return weights.select("id", "sentence_no", "term", (F.col("w") / norm).alias("weight"))
 
 
 def paper_vectors(docs: DataFrame) -> DataFrame:
-    """``(id, term, weight)``: sentence weights summed per term."""
-    return sentence_tfidf(docs).groupBy("id", "term").agg(sorted_sum(F.col("weight")).alias("weight"))
+    """``(id, term, weight)``: sentence weights summed per term, in sentence order."""
+    by_sentence = Window.partitionBy("id", "term").orderBy("sentence_no")
+    summed = sentence_tfidf(docs).select(
+        "id",
+        "term",
+        F.sum("weight").over(_whole(by_sentence)).alias("weight"),
+        F.row_number().over(by_sentence).alias("_n"),
+    )
+    return summed.where(F.col("_n") == 1).drop("_n")
+
+
+def vector_stats(vectors: DataFrame) -> DataFrame:
+    """``(id, n_terms, norm)`` of every non-empty vector."""
+    return vectors.groupBy("id").agg(
+        F.count("*").cast("int").alias("n_terms"), F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")
+    )
 
 
 def vector_norms(docs: DataFrame, vectors: DataFrame) -> DataFrame:
     """``(id, n_terms, norm)`` for every paper, 0 terms and norm 0.0 for empty vectors."""
-    stats = vectors.groupBy("id").agg(
-        F.count("*").cast("int").alias("n_terms"), F.sqrt(sorted_sum(F.col("weight") * F.col("weight"))).alias("norm")
-    )
     return (
         docs.select("id")
-        .join(stats, "id", "left")
+        .join(vector_stats(vectors), "id", "left")
         .select("id", F.coalesce("n_terms", F.lit(0)).alias("n_terms"), F.coalesce("norm", F.lit(0.0)).alias("norm"))
     )
 
@@ -141,7 +147,7 @@ class Query:
     def __init__(self, vector: DataFrame):
         self.vector = vector.select("term", F.col("weight").alias("q_weight"))
         stats = vector.agg(
-            F.count("*").alias("n_terms"), F.sqrt(sorted_sum(F.col("weight") * F.col("weight"))).alias("norm")
+            F.count("*").alias("n_terms"), F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")
         ).first()
         self.n_terms = int(stats["n_terms"])
         self.norm = float(stats["norm"] or 0.0)
@@ -149,28 +155,32 @@ class Query:
     def scores(self, docs: DataFrame, vectors: DataFrame) -> DataFrame:
         """``(id, similarity, same_vector)`` for every paper of ``docs``."""
         query = F.broadcast(self.vector) if self.n_terms <= QUERY_BROADCAST_LIMIT else self.vector
-        shared = vectors.join(query, "term").groupBy("id").agg(
-            sorted_sum(F.col("weight") * F.col("q_weight")).alias("dot"),
+        # One pass over the vectors: the left join keeps every term for the norm.
+        stats = vectors.join(query, "term", "left").groupBy("id").agg(
+            F.count("*").cast("int").alias("n_terms"),
+            F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
+            F.sum(F.col("weight") * F.col("q_weight")).alias("dot"),
             F.count_if(F.abs(F.col("weight") - F.col("q_weight")) <= EQUAL_TOLERANCE).alias("n_equal"),
         )
-        norms = vector_norms(docs, vectors)
-        joined = norms.join(shared, "id", "left")
+        joined = docs.select("id").join(stats, "id", "left")
+        n_terms = F.coalesce(F.col("n_terms"), F.lit(0))
         n_equal = F.coalesce(F.col("n_equal"), F.lit(0))
-        same = (F.col("n_terms") == F.lit(self.n_terms)) & (n_equal == F.lit(self.n_terms))
-        similarity = rounded_cosine(F.coalesce(F.col("dot"), F.lit(0.0)), F.col("norm"), F.lit(self.norm))
+        same = (n_terms == F.lit(self.n_terms)) & (n_equal == F.lit(self.n_terms))
+        norm = F.coalesce(F.col("norm"), F.lit(0.0))
+        similarity = rounded_cosine(F.coalesce(F.col("dot"), F.lit(0.0)), norm, F.lit(self.norm))
         return joined.select("id", similarity.alias("similarity"), same.alias("same_vector"))
 
 
 def query_of_paper(papers: DataFrame, query_id: str) -> Query:
     """The vector of the paper ``query_id``, built by the same rules as the corpus."""
     one = papers.where(F.col("id") == F.lit(query_id))
-    return Query(paper_vectors(documents(one, partitioned=False)))
+    return Query(paper_vectors(documents(one)))
 
 
 def query_of_text(spark: SparkSession, query_text: str) -> Query:
     """The vector of a free text, built by the same rules as the corpus."""
     one = spark.createDataFrame([("query", query_text)], "id string, summary string")
-    return Query(paper_vectors(documents(one, partitioned=False)))
+    return Query(paper_vectors(documents(one)))
 
 
 def smallest_id(papers: DataFrame) -> str | None:
