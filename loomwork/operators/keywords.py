@@ -220,3 +220,16 @@ def top_genre_keywords(titles: DataFrame, lexicon: Lexicon, k: int = 15) -> Data
     counts = genre_keyword_counts(titles, lexicon, SHORTS)
     ranked = top_k_per_group(counts, ["genre"], [F.col("n").desc(), F.col("keyword")], k)
     return ranked.select("genre", "rank", "keyword", "n")
+
+
+def keyword_counts_by_decade(titles: DataFrame, lexicon: Lexicon, types: Sequence[str] = MOVIES_AND_SHORTS) -> DataFrame:
+    """Keyword occurrences per decade of the start year, for titles of ``types``.
+
+    Titles whose start year is not four digits (the missing marker) are left out.
+    """
+    dated_types = F.col("title_type").isin(list(types)) & F.col("start_year").rlike("^[0-9]{4}$")
+    decade = (F.floor(F.col("start_year").cast("int") / 10) * 10).cast("int")
+    dated = titles.where(dated_types).select("tconst", "primary_title", decade.alias("decade"))
+    entries = keyword_entries(dated, lexicon)
+    keywords = explode_keywords(entries, lexicon, keep=("tconst", "decade"))
+    return keywords.groupBy("decade", "keyword").agg(F.count("*").alias("n"))

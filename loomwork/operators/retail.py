@@ -154,3 +154,39 @@ def approx_distinct_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     known = known_customer_lines(lines)
     return known.rollup("period").agg(F.approx_count_distinct("customer_id", rsd).alias("n_est"))
+
+
+def customer_revenue_change(lines: DataFrame, earlier: str = "2009-2010", later: str = "2010-2011") -> DataFrame:
+    """Per known customer: net revenue in two export periods and the change between them.
+
+    A customer missing from one period has 0.0 there. One grouped pass sums
+    both periods side by side.
+    """
+    known = known_customer_lines(union_periods(lines, [earlier, later]))
+    revenue = (F.col("price") * F.col("quantity")).cast(REVENUE_TYPE)
+    zero = F.lit(0).cast(REVENUE_TYPE)
+    sums = known.groupBy("customer_id").agg(
+        F.sum(F.when(F.col("period") == earlier, revenue).otherwise(zero)).alias("before"),
+        F.sum(F.when(F.col("period") == later, revenue).otherwise(zero)).alias("after"),
+    )
+    return sums.select(
+        "customer_id",
+        F.col("before").cast("double").alias("revenue_before"),
+        F.col("after").cast("double").alias("revenue_after"),
+        (F.col("after") - F.col("before")).cast("double").alias("change"),
+    )
+
+
+def product_cancellation_share(lines: DataFrame) -> DataFrame:
+    """Per stock code: units sold, units cancelled, and the cancelled share of units sold.
+
+    Cancellation lines have an invoice starting with 'C' and count by the
+    absolute value of their quantity; sold units are the positive quantities
+    of all other lines. The share is null when nothing was sold.
+    """
+    cancelled = F.col("invoice").startswith("C")
+    sold = F.sum(F.when(~cancelled & (F.col("quantity") > 0), F.col("quantity")).otherwise(F.lit(0)))
+    back = F.sum(F.when(cancelled, F.abs(F.col("quantity"))).otherwise(F.lit(0)))
+    per_code = lines.groupBy("stock_code").agg(sold.alias("units_sold"), back.alias("units_cancelled"))
+    share = F.when(F.col("units_sold") > 0, F.col("units_cancelled") / F.col("units_sold"))
+    return per_code.select("stock_code", "units_sold", "units_cancelled", share.alias("cancelled_share"))

@@ -84,6 +84,10 @@ def approx_top_title_keywords(spark: SparkSession, folder: str, k: int = 50) ->
     return approx_top_k(keywords, "keyword", k)
 
 
+def keyword_counts_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.keyword_counts_by_decade(_titles(spark, folder), _lexicon(spark, folder))
+
+
 # File-to-file jobs over tab-separated catalog dumps.
 
 
@@ -188,3 +192,10 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, keyword, n FROM (
   FROM ({GENRE_KEYWORD_COUNTS_SQL}))
 WHERE rank <= 15
 """
+
+KEYWORD_COUNTS_BY_DECADE_SQL = f"""
+SELECT CAST(floor(CAST(t.start_year AS INTEGER) / 10) * 10 AS INTEGER) AS decade, k.keyword, count(*) AS n
+FROM ({TITLE_KEYWORDS_SQL}) k JOIN title_basics t USING (tconst)
+WHERE t.title_type IN ('short', 'movie') AND regexp_matches(t.start_year, '^[0-9]{{4}}$')
+GROUP BY ALL
+"""

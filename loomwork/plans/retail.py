@@ -87,6 +87,14 @@ def best_product_by_quantity_table(spark: SparkSession, folder: str) -> DataFram
     return ops.best_product_by_quantity(_lines(spark, folder))
 
 
+def customer_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.customer_revenue_change(_lines(spark, folder))
+
+
+def product_cancellation_share(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.product_cancellation_share(_lines(spark, folder))
+
+
 # File-to-file jobs over the yearly CSV exports.
 
 
@@ -214,3 +222,21 @@ TOP_CUSTOMERS_SQL = f"""
 SELECT CAST(rank AS INTEGER) AS rank, customer_id, revenue FROM ({TOP_CUSTOMERS_PER_PERIOD_SQL})
 WHERE period = '2009-2010'
 """
+
+CUSTOMER_REVENUE_CHANGE_SQL = f"""
+SELECT customer_id,
+       CAST(sum(CASE WHEN period = '2009-2010' THEN price * quantity ELSE 0 END) AS DOUBLE) AS revenue_before,
+       CAST(sum(CASE WHEN period = '2010-2011' THEN price * quantity ELSE 0 END) AS DOUBLE) AS revenue_after,
+       CAST(sum(CASE WHEN period = '2010-2011' THEN price * quantity ELSE 0 END)
+          - sum(CASE WHEN period = '2009-2010' THEN price * quantity ELSE 0 END) AS DOUBLE) AS change
+FROM retail_lines WHERE {_KNOWN} AND period IN ('2009-2010', '2010-2011') GROUP BY customer_id
+"""
+
+PRODUCT_CANCELLATION_SHARE_SQL = """
+SELECT stock_code, CAST(sold AS BIGINT) AS units_sold, CAST(back AS BIGINT) AS units_cancelled,
+       CASE WHEN sold > 0 THEN back / sold END AS cancelled_share
+FROM (SELECT stock_code,
+             sum(CASE WHEN NOT starts_with(invoice, 'C') AND quantity > 0 THEN quantity ELSE 0 END) AS sold,
+             sum(CASE WHEN starts_with(invoice, 'C') THEN abs(quantity) ELSE 0 END) AS back
+      FROM retail_lines GROUP BY stock_code)
+"""

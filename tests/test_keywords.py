@@ -17,6 +17,7 @@ CASES = [
     (plans.genre_keyword_counts, plans.GENRE_KEYWORD_COUNTS_SQL),
     (plans.top_title_keywords_table, plans.TOP_TITLE_KEYWORDS_SQL),
     (plans.top_genre_keywords_table, plans.TOP_GENRE_KEYWORDS_SQL),
+    (plans.keyword_counts_by_decade, plans.KEYWORD_COUNTS_BY_DECADE_SQL),
 ]
 
 

@@ -22,6 +22,8 @@ CASES = [
     (plans.top_customers_per_period_table, plans.TOP_CUSTOMERS_PER_PERIOD_SQL),
     (plans.best_product_by_revenue_table, plans.BEST_PRODUCT_BY_REVENUE_SQL),
     (plans.best_product_by_quantity_table, plans.BEST_PRODUCT_BY_QUANTITY_SQL),
+    (plans.customer_revenue_change, plans.CUSTOMER_REVENUE_CHANGE_SQL),
+    (plans.product_cancellation_share, plans.PRODUCT_CANCELLATION_SHARE_SQL),
 ]
 
 
