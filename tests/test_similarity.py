@@ -112,3 +112,21 @@ def test_approx_best_match_bound(spark, sf001):
     good = [i for i in strong if i in got and got[i] >= best[i] - 0.05]
     assert len(good) >= 0.9 * len(strong)
     assert all(i in got for i in strong)
+
+
+def test_groups_use_the_tolerance(spark):
+    from loomwork.operators import pairs
+
+    docs = spark.createDataFrame([(i,) for i in ["a", "b", "c", "d", "e", "f"]], "id string")
+    # Made-up vectors: b is a within 1e-15, c is 1e-9 away, d has another term set, e and f are empty.
+    vectors = spark.createDataFrame(
+        [
+            ("a", "x", 0.5), ("a", "y", 0.25),
+            ("b", "x", 0.5 + 1e-15), ("b", "y", 0.25),
+            ("c", "x", 0.5 + 1e-9), ("c", "y", 0.25),
+            ("d", "x", 0.5),
+        ],
+        "id string, term string, weight double",
+    )
+    groups = {r.id: (r.group_id, r.group_size) for r in pairs.same_vector_groups(docs, vectors).collect()}
+    assert groups == {"a": ("a", 2), "b": ("a", 2), "e": ("e", 2), "f": ("e", 2)}
