@@ -1,7 +1,7 @@
 """Ranking results rendered as result lines, one text folder per job.
 
 Each line is the measure as JSON, a tab, and the ranked item as JSON, the
-format the original ranking jobs print. The rows ``(job, rank, line)`` are
+line format in which the ranking jobs publish their results. The rows ``(job, rank, line)`` are
 kept as Parquet next to the text folders and returned.
 """
 
