@@ -103,6 +103,11 @@ def similar_paper_pairs(spark: SparkSession, folder: str, threshold: float = 0.9
     return pairs.similar_pairs(docs, reused(ops.paper_vectors(docs)), threshold)
 
 
+def similar_papers_for_all(spark: SparkSession, folder: str) -> DataFrame:
+    docs = ops.documents(_papers(spark, folder))
+    return pairs.best_match_for_all(docs, reused(ops.paper_vectors(docs)))
+
+
 def approx_similar_papers_for_all(spark: SparkSession, folder: str) -> DataFrame:
     docs = ops.documents(_papers(spark, folder))
     return pairs.approx_best_match_for_all(docs, reused(ops.paper_vectors(docs)))
@@ -228,3 +233,20 @@ equal AS (
 members AS (SELECT id_a AS id, least(id_a, min(id_b)) AS group_id, count(*) + 1 AS group_size FROM equal GROUP BY id_a)
 SELECT id, group_id, group_size FROM members
 """
+
+SIMILAR_PAPERS_FOR_ALL_SQL = f"""
+WITH {_VECTOR_CTES},
+dots AS (
+  SELECT a.id AS a, b.id AS b, sum(a.weight * b.weight) AS dot,
+         count(*) FILTER (WHERE abs(a.weight - b.weight) <= 1e-12) AS n_equal
+  FROM vec a JOIN vec b ON a.term = b.term AND a.id <> b.id GROUP BY ALL),
+scored AS (
+  SELECT na.id AS a, nb.id AS b,
+         CASE WHEN na.norm * nb.norm > 0 THEN round(coalesce(d.dot, 0.0) / (na.norm * nb.norm), 3) ELSE 0.0 END
+           + 0.0 AS similarity,
+         na.n_terms = nb.n_terms AND coalesce(d.n_equal, 0) = na.n_terms AS same_vector
+  FROM norms na JOIN norms nb ON na.id <> nb.id LEFT JOIN dots d ON d.a = na.id AND d.b = nb.id)
+SELECT a AS id, b AS best_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rn FROM scored WHERE NOT same_vector)
+WHERE rn = 1
+"""

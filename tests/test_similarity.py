@@ -20,6 +20,7 @@ CASES = [
     (plans.most_similar_paper_table, plans.MOST_SIMILAR_PAPER_SQL),
     (plans.similar_paper_pairs, plans.SIMILAR_PAPER_PAIRS_SQL),
     (plans.same_vector_groups, plans.SAME_VECTOR_GROUPS_SQL),
+    (plans.similar_papers_for_all, plans.SIMILAR_PAPERS_FOR_ALL_SQL),
 ]
 
 
@@ -130,3 +131,18 @@ def test_groups_use_the_tolerance(spark):
     )
     groups = {r.id: (r.group_id, r.group_size) for r in pairs.same_vector_groups(docs, vectors).collect()}
     assert groups == {"a": ("a", 2), "b": ("a", 2), "e": ("e", 2), "f": ("e", 2)}
+
+
+def test_best_match_for_all_small(spark):
+    from loomwork.operators import pairs
+
+    papers = small_papers(spark)
+    docs = ops.documents(papers)
+    best = {r.id: (r.best_id, r.similarity) for r in pairs.best_match_for_all(docs, ops.paper_vectors(docs)).collect()}
+    # 0, 1 and 5 share a vector and skip each other; 3 has an empty vector and 4 shares no term with anyone.
+    assert best["0"] == ("2", 0.707)
+    assert best["2"] == ("0", 0.707)
+    assert best["3"] == ("0", 0.0)
+    assert best["4"] == ("0", 0.0)
+    assert best["6"] == ("0", 0.631)
+    assert set(best) == {"0", "1", "2", "3", "4", "5", "6"}
