@@ -83,7 +83,9 @@ def test_revenue_is_exact(spark):
 
 def test_per_period_plan_limits_before_shuffle(spark, sf001):
     plan = plans.top_customers_per_period_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    lines = [line for line in plan.splitlines() if "WindowGroupLimit" in line or "Exchange" in line]
+    # Final limit, exchange on the period, partial limit, exchange of the partial sums.
+    assert "Final" in lines[0] and "hashpartitioning(period" in lines[1] and "Partial" in lines[2]
 
 
 def test_approx_distinct_within_bound(spark, odd):
