@@ -146,3 +146,16 @@ def test_best_match_for_all_small(spark):
     assert best["4"] == ("0", 0.0)
     assert best["6"] == ("0", 0.631)
     assert set(best) == {"0", "1", "2", "3", "4", "5", "6"}
+
+
+def test_lsh_windows_split_on_large_corpora(spark, sf001, monkeypatch):
+    from loomwork.operators import pairs
+
+    docs = ops.documents(plans._papers(spark, sf001))
+    vectors = ops.paper_vectors(docs)
+    wide = {(r.id_a, r.id_b) for r in pairs.lsh_candidates(vectors).collect()}
+    monkeypatch.setattr(pairs, "LSH_WINDOW_ROWS", 1)
+    narrow = {(r.id_a, r.id_b) for r in pairs.lsh_candidates(vectors).collect()}
+    # Longer bucket keys give smaller windows and never pairs a paper with itself.
+    assert narrow and all(a < b for a, b in narrow)
+    assert len(narrow) < len(wide)
