@@ -153,9 +153,10 @@ def test_lsh_windows_split_on_large_corpora(spark, sf001, monkeypatch):
 
     docs = ops.documents(plans._papers(spark, sf001))
     vectors = ops.paper_vectors(docs)
-    wide = {(r.id_a, r.id_b) for r in pairs.lsh_candidates(vectors).collect()}
+    wide = {(r.id_a, r.id_b) for r in pairs.lsh_candidates(vectors, band_bits=4).collect()}
+    # With 4-bit bands, 250 papers need 4 more key bits to reach one-paper windows.
     monkeypatch.setattr(pairs, "LSH_WINDOW_ROWS", 1)
-    narrow = {(r.id_a, r.id_b) for r in pairs.lsh_candidates(vectors).collect()}
+    narrow = {(r.id_a, r.id_b) for r in pairs.lsh_candidates(vectors, band_bits=4).collect()}
     # Longer bucket keys give smaller windows and never pairs a paper with itself.
     assert narrow and all(a < b for a, b in narrow)
     assert len(narrow) < len(wide)
