@@ -62,6 +62,20 @@ def customer_period_revenue(lines: DataFrame) -> DataFrame:
     return _as_double(sums, "revenue").select("period", "customer_id", "revenue")
 
 
+def period_revenue_with_markers(lines: DataFrame) -> DataFrame:
+    """``customer_period_revenue`` plus a marker row for periods with anonymous lines.
+
+    A marker has a null customer_id and null revenue. It stands for the
+    period in an upsert that replaces whole periods, so a file whose lines
+    name no customer still replaces its period. Known and anonymous lines
+    are summed in the same single aggregation pass.
+    """
+    customer = F.col("customer_id")
+    keyed = lines.withColumn("customer_id", F.when(customer.isNotNull() & (customer != F.lit("")), customer))
+    sums = _as_double(exact_revenue_by(keyed, ["period", "customer_id"]), "revenue")
+    return sums.select("period", "customer_id", F.when(customer.isNotNull(), F.col("revenue")).alias("revenue"))
+
+
 def revenue_by_product(lines: DataFrame) -> DataFrame:
     """Net revenue per stock code, anonymous lines included."""
     return _as_double(exact_revenue_by(lines, ["stock_code"]), "revenue")

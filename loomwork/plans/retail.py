@@ -140,9 +140,11 @@ def merge_period_revenue_job(spark: SparkSession, csv_paths: str | Sequence[str]
     The table is partitioned by period and written with dynamic partition
     overwrite: the partitions of the periods in this run are replaced whole
     and all other periods stay untouched, so running a file again, or a late
-    file of an earlier period, never double counts.
+    file of an earlier period, never double counts. Periods with anonymous
+    lines also get a marker row (null customer), so a file naming no customer
+    still clears its period; ``read_period_revenue`` leaves markers out.
     """
-    revenue = ops.customer_period_revenue(scan_retail_csv(spark, csv_paths))
+    revenue = ops.period_revenue_with_markers(scan_retail_csv(spark, csv_paths))
     (
         revenue.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -152,7 +154,8 @@ def merge_period_revenue_job(spark: SparkSession, csv_paths: str | Sequence[str]
 
 
 def read_period_revenue(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(PERIOD_REVENUE_SCHEMA).parquet(table).select("period", "customer_id", "revenue")
+    rows = spark.read.schema(PERIOD_REVENUE_SCHEMA).parquet(table).where(F.col("customer_id").isNotNull())
+    return rows.select("period", "customer_id", "revenue")
 
 
 # Reference SQL over the tables, registered as views under their names.

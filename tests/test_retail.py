@@ -103,3 +103,34 @@ def test_approx_distinct_within_bound(spark, odd):
     assert got.keys() == exact.keys()
     for period, n in exact.items():
         assert abs(got[period] - n) <= 0.05 * n
+
+
+def _write_export(folder, name, rows):
+    header = '"Invoice","StockCode","Description","Quantity","InvoiceDate","Price","Customer ID","Country"'
+    lines = [header] + [
+        f'"{inv}","S1","item",{qty},"2010-01-04 10:00:00",{price},"{cust}","UK"' for inv, qty, price, cust in rows
+    ]
+    path = f"{folder}/{name}.csv"
+    with open(path, "w") as out:
+        out.write("\n".join(lines) + "\n")
+    return path
+
+
+def test_merge_period_revenue_replaces_whole_periods(spark, scratch, tmp_path):
+    from loomwork.plans.retail import merge_period_revenue_job, read_period_revenue
+
+    # Small made-up export lines: two periods, a rerun, and a late file that names no customer.
+    first = _write_export(tmp_path, "2009-2010", [("1", 2, "1.50", "A"), ("2", 1, "2.25", "B"), ("3", 4, "1.00", "")])
+    second = _write_export(tmp_path, "2010-2011", [("4", 3, "0.10", "A")])
+    table = f"{scratch}/kept"
+    for path in (first, second, first):
+        merge_period_revenue_job(spark, path, table)
+    got = sorted(tuple(r) for r in read_period_revenue(spark, table).collect())
+    assert got == [("2009-2010", "A", 3.0), ("2009-2010", "B", 2.25), ("2010-2011", "A", 0.3)]
+
+    late_dir = tmp_path / "late"
+    late_dir.mkdir()
+    anonymous = _write_export(late_dir, "2009-2010", [("9", 1, "5.00", "")])
+    merge_period_revenue_job(spark, anonymous, table)
+    got = sorted(tuple(r) for r in read_period_revenue(spark, table).collect())
+    assert got == [("2010-2011", "A", 0.3)]
