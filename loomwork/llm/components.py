@@ -1,0 +1,44 @@
+"""Connected groups of a link table, computed with joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loomwork.llm.storage import saved
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """The smallest id reachable from each linked id.
+
+    ``links`` has long columns ``a`` and ``b``. Returns ``id`` and ``root``
+    for every id in a link. Each pass takes the smallest label among the
+    neighbours, then follows the label's own label, so long chains shrink
+    quickly; it ends when no label changes. Labels and links stay in tables.
+    """
+    both = saved(
+        links.where("a <> b").select("a", "b").union(links.where("a <> b").select("b", "a")).distinct(), "links"
+    )
+    labels = saved(
+        both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("root")),
+        "labels",
+    )
+    while True:
+        near = (
+            both.join(labels.withColumnRenamed("id", "b"), "b")
+            .groupBy("a")
+            .agg(F.min("root").alias("seen"))
+            .withColumnRenamed("a", "id")
+        )
+        lower = labels.join(near, "id").select(
+            "id", F.col("root").alias("before"), F.least("root", "seen").alias("root")
+        )
+        lower = saved(lower, "labels")
+        jump = lower.select(F.col("id").alias("root"), F.col("root").alias("next"))
+        after = lower.join(jump, "root", "left").select(
+            "id", "before", F.least("root", F.coalesce("next", "root")).alias("root")
+        )
+        after = saved(after, "labels")
+        labels = after.select("id", "root")
+        if after.where("before <> root").isEmpty():
+            return labels
