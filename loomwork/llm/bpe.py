@@ -21,8 +21,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-BLOCK_CHARS = 12_000_000
-CACHED_WORDS = 400_000
+BLOCK_CHARS = 4_000_000
+CACHED_WORDS = 250_000
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 _SPACE = regex.compile(r"[\t-\r\x85\p{Z}]+")

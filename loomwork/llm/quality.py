@@ -1,6 +1,6 @@
 """Document quality from heuristic labellers that vote without any labels.
 
-Each labeller calls a text good or bad, or abstains. Their accuracies follow
+Each labeller knows one defect and calls a text bad for it, or abstains. Their accuracies follow
 from how they agree: expectation-maximisation over the counts of vote patterns
 (a table whose size depends only on the number of labellers) gives the
 probability that a text with a pattern is good. These probabilities are the
@@ -25,19 +25,20 @@ BITS = 16
 # Documents of each vote pattern to fit the scorer on, about; they are drawn by the hash of their text.
 PER_PATTERN = 400
 EM_STEPS = 100
+# A labeller votes against this share of the good texts at most.
+FALSE_ALARMS = 0.05
 STEPS = 300
 
 _SHAPE = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^\W\d_]+|[^\w\s]+")
 
 
-def votes(text: Column) -> dict[str, Column]:
-    """The labellers: 1 for good, -1 for bad, 0 to abstain. Limits are shares of words or characters."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
+def votes(text: Column, words: Column) -> dict[str, Column]:
+    """The labellers: -1 for bad, 0 to abstain. Limits are shares of words or characters."""
     n = F.size(words)
     letters = F.greatest(F.lit(1), F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}]", "")))
 
-    def judge(value: Column, good: float, bad: float) -> Column:
-        return F.when(n < 5, 0).when(value <= good, 1).when(value >= bad, -1).otherwise(0)
+    def judge(value: Column, bad: float) -> Column:
+        return F.when((n >= 5) & (value >= bad), -1).otherwise(0)
 
     marks = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\p{L}\p{N}\s.,;:'\"()?!-]", ""))
     capitals = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{Lu}]", ""))
@@ -45,25 +46,31 @@ def votes(text: Column) -> dict[str, Column]:
     marked = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[!*#$%&|]{2,}|\s\|\s")) / F.greatest(n, F.lit(1))
     neighbours = F.size(F.filter(F.arrays_zip(words.alias("a"), F.slice(words, 2, F.greatest(n, F.lit(1))).alias("b")), lambda p: p["a"] == p["b"]))
     return {
-        "marks": judge(marks / letters, 0.01, 0.05),
-        "capitals": judge(capitals / letters, 0.08, 0.3),
-        "marked_words": judge(marked, 0.01, 0.1),
-        "repeated_words": judge(neighbours / F.greatest(n, F.lit(1)), 0.02, 0.15),
-        "variety": judge(repeats, 0.6, 0.85),
+        "marks": judge(marks / letters, 0.05),
+        "capitals": judge(capitals / letters, 0.3),
+        "marked_words": judge(marked, 0.1),
+        "repeated_words": judge(neighbours / F.greatest(n, F.lit(1)), 0.15),
+        "variety": judge(repeats, 0.85),
     }
 
 
 def labeller_model(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Probability of a good text for each vote pattern (rows of -1, 0 and 1), by expectation-maximisation."""
-    good = 1 / (1 + np.exp(-patterns.sum(1)))
+    """Probability of a good text for each vote pattern (rows of -1 and 0), by expectation-maximisation.
+
+    It starts from texts without a vote being good and each vote against a text counting alike.
+    """
+    good = 1 / (1 + np.exp(-2.0 * patterns.sum(1) - 1))
     for _ in range(EM_STEPS):
         log_odds = np.zeros(len(patterns))
         for is_good, sign in ((good, 1), (1 - good, -1)):
             weight = is_good * counts
             log_odds += sign * np.log((weight.sum() + 1) / (counts.sum() + 2))
-            for vote in (-1, 0, 1):
+            for vote in (-1, 0):
                 cast = patterns == vote
-                rate = ((cast * weight[:, None]).sum(0) + 1) / (weight.sum() + 3)
+                rate = ((cast * weight[:, None]).sum(0) + 1) / (weight.sum() + 2)
+                if sign == 1:
+                    # Else two kinds of bad texts may be told apart in place of good and bad ones.
+                    rate = np.minimum(rate, FALSE_ALARMS) if vote else np.maximum(rate, 1 - FALSE_ALARMS)
                 log_odds += sign * (cast * np.log(rate)).sum(1)
         good = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
     return good
@@ -108,8 +115,10 @@ def score_quality(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null
     and wordless texts score 0. The labellers and the scorer see no labels.
     """
-    voted = docs.select("text", *(v.alias(name) for name, v in votes(F.col("text")).items()))
-    names = voted.columns[1:]
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), "")
+    judged = votes(F.col("text"), F.col("words"))
+    names = list(judged)
+    voted = docs.select("text", words.alias("words")).select("text", *(v.alias(name) for name, v in judged.items()))
     counted = voted.groupBy(*names).agg(F.count("*").alias("n"))
     counts = counted.orderBy(*names).collect()
     if not counts:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Labelled documents of each class to learn from, at most; those with the smallest hash of their id are taken.
-SAMPLE = 2500
+SAMPLE = 1000
 WINDOW = 48
 WINDOWS = 4_000
 FEATURE_BITS = 18
@@ -34,7 +34,7 @@ STEPS = 80
 LEAST_DOCUMENTS = 4
 LEAST_SHARE = 0.02
 LEAST_LOG_ODDS = 3.4
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 _MASK = (1 << FEATURE_BITS) - 1
 _EDGES = "".join(chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum()) + "«»„“”‘’¿¡…"
@@ -81,7 +81,8 @@ class SpanTagger:
 
     @classmethod
     def train(cls, texts: list[str], toxic: list[int]) -> SpanTagger:
-        words = [t.lower().split() for t in texts]
+        shared: dict[str, str] = {}
+        words = [[shared.setdefault(w, w) for w in t.lower().split()] for t in texts]
         parts = {w: features(w) for w in set().union(*words)}
         seen = (Counter(), Counter())
         for ws, label in zip(words, toxic):
