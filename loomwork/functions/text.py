@@ -42,3 +42,8 @@ def sentences(text: Column) -> Column:
 def sentence_terms(sentence: Column) -> Column:
     """Lower-cased terms of one sentence, punctuation marks included."""
     return extract_all(F.lower(sentence), patterns.TERM)
+
+
+def path_text(path: Column) -> Column:
+    """A file path as it was named; Spark's file metadata has it percent-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

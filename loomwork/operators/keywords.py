@@ -90,7 +90,7 @@ def load_lexicon(word_lists: DataFrame, limit: int = LEXICON_LIMIT) -> Lexicon:
 def _hits(tokens: Column, words: tuple[str, ...]) -> Column:
     if not words:
         return F.lit(0)
-    return F.size(F.array_intersect(tokens, F.array(*[F.lit(w) for w in words])))
+    return F.size(F.filter(F.array_distinct(tokens), lambda t: t.isin(*words)))
 
 
 def language_vote(titles: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from loomwork import tables
 from loomwork.operators import keywords as ops
-from loomwork.operators.sketches import approx_top_k
+from loomwork.operators.ranking import top_k
 from loomwork.plans.common import materialize
 from loomwork.sources.keyed_text import keyed_line, write_keyed_lines
 from loomwork.sources.titles import scan_titles_tsv
 
+# Distinct keywords that the frequent-items sketch follows at once.
+SKETCHED_KEYWORDS = 20_000
+
 
 def _titles(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, folder, tables.TITLES)
@@ -78,10 +81,13 @@ def top_genre_keywords_table(spark: SparkSession, folder: str, k: int = 15) -> D
 
 
 def approx_top_title_keywords(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
-    """Approximate top keywords of movies and shorts from bounded-memory summaries."""
+    """Approximate top keywords of movies and shorts by Spark's bounded-memory sketch of frequent items."""
     titles = ops.filter_title_type(_titles(spark, folder), ops.MOVIES_AND_SHORTS)
     keywords = ops.title_keywords(titles, _lexicon(spark, folder))
-    return approx_top_k(keywords, "keyword", k)
+    found = keywords.agg(F.expr(f"approx_top_k(keyword, {int(k)}, {SKETCHED_KEYWORDS})").alias("top"))
+    items = found.select(F.inline("top")).select(F.col("item").alias("keyword"), F.col("count").alias("n_est"))
+    ranked = top_k(items, [F.col("n_est").desc(), F.col("keyword")], k)
+    return ranked.select("rank", "keyword", "n_est")
 
 
 def keyword_counts_by_decade(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from loomwork import tables
 from loomwork.operators import retail as ops
 from loomwork.plans.common import materialize
 from loomwork.sources.keyed_text import keyed_line, write_keyed_lines
-from loomwork.sources.retail import scan_retail_csv
+from loomwork.sources.retail import scan_periods, scan_retail_csv
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,13 +138,15 @@ def merge_period_revenue_job(spark: SparkSession, csv_paths: str | Sequence[str]
     """Replace, in the kept table at ``table``, the periods of the given export files.
 
     The table is partitioned by period and written with dynamic partition
-    overwrite: the partitions of the periods in this run are replaced whole
+    overwrite: the periods that the files are named for are replaced whole
     and all other periods stay untouched, so running a file again, or a late
     file of an earlier period, never double counts. Periods with anonymous
     lines also get a marker row (null customer), so a file naming no customer
     still clears its period; ``read_period_revenue`` leaves markers out.
     """
     revenue = ops.period_revenue_with_markers(scan_retail_csv(spark, csv_paths))
+    named = scan_periods(spark, csv_paths).join(revenue.select("period").distinct(), "period", "left_anti")
+    revenue = revenue.unionByName(named, allowMissingColumns=True)
     (
         revenue.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 def json_value(value: Column) -> Column:
     """JSON text of a scalar or array column."""
-    return F.regexp_extract(F.to_json(F.array(value)), r"^\[(.*)\]$", 1)
+    text = F.to_json(F.array(value))
+    return F.substring(text, F.lit(2), F.length(text) - 2)
 
 
 def keyed_line(measure: Column, item: Column) -> Column:

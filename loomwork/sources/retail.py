@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomwork.functions.text import path_text
+
 # Header names of the export files, in file order, and the columns they become.
 CSV_HEADER = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
 COLUMNS = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country"]
@@ -30,6 +32,16 @@ DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 PERIOD_FROM_PATH = r"([^/]+)\.csv(?:/[^/]*)?$"
 
 
+def period_of_file() -> Column:
+    """The period that the name of a line's file states."""
+    return F.regexp_extract(path_text(F.col("_metadata.file_path")), PERIOD_FROM_PATH, 1)
+
+
+def scan_periods(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The distinct ``period`` of the files, also of those with nothing but a header."""
+    return spark.read.text([paths] if isinstance(paths, str) else list(paths)).select(period_of_file().alias("period")).distinct()
+
+
 def _strict(raw: Column, parsed: Column, what: str) -> Column:
     """``parsed``, failing the job when ``raw`` is empty or does not parse."""
     message = F.concat(F.lit(f"bad {what}: '"), F.coalesce(raw, F.lit("")), F.lit("'"))
@@ -66,5 +78,5 @@ def scan_retail_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
         _strict(price, F.trim(price).try_cast("decimal(18,3)"), "price").alias("price"),
         F.nullif(F.col("customer_id"), F.lit("")).alias("customer_id"),
         F.col("country"),
-        F.regexp_extract(F.col("_metadata.file_path"), PERIOD_FROM_PATH, 1).alias("period"),
+        period_of_file().alias("period"),
     )

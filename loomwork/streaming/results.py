@@ -53,7 +53,9 @@ class KeyedResultTable:
     def _stored(self, spark: SparkSession, folder: str) -> DataFrame | None:
         try:
             return spark.read.schema(f"{self.schema}, batch_id bigint").parquet(folder)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:

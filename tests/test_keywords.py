@@ -111,12 +111,9 @@ def test_approx_top_keywords_bounds(spark, sf001):
             assert word not in got
 
 
-def test_frequent_items_with_tiny_summaries(spark):
-    from loomwork.operators.sketches import frequent_items
-
-    rows = [("a",)] * 500 + [("b",)] * 300 + [(f"x{i}",) for i in range(400)]
-    df = spark.createDataFrame(rows, "keyword string").repartition(4)
-    est = {r.keyword: r.n_est for r in frequent_items(df, "keyword", counters=20).collect()}
-    total = len(rows)
-    assert 500 - total / 21 * 4 <= est["a"] <= 500
-    assert 300 - total / 21 * 4 <= est["b"] <= 300
+def test_vote_with_a_long_word_list(spark):
+    titles = spark.createDataFrame([("tt1", "The house of the sea"), ("tt2", "La casa")], "tconst string, primary_title string")
+    words = [("en", "vote", w) for w in ("the", "of")] + [("es", "vote", w) for w in ("la", *(f"w{i}" for i in range(5000)))]
+    lexicon = ops.load_lexicon(spark.createDataFrame(words, "lang string, list string, word string"))
+    votes = {r.tconst: (r.en_hits, r.other_hits, r.is_english) for r in ops.language_vote(titles, lexicon).collect()}
+    assert votes == {"tt1": (2, 0, True), "tt2": (0, 1, False)}

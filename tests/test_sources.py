@@ -89,3 +89,30 @@ def test_line_numbers_survive_many_splits(spark, tmp_path_factory):
     expected = {("big_A.txt", i): line for i, line in enumerate(lines)}
     expected.update({("small_B.txt", 0): "1 2", ("small_B.txt", 1): "3 4"})
     assert got == expected
+
+
+def test_result_line_keeps_unusual_line_breaks(spark):
+    import json
+
+    from loomwork.sources.keyed_text import keyed_line
+
+    text = "a\u2028b\u0085c]"
+    df = spark.createDataFrame([(1, text)], "n int, item string")
+    line = df.select(keyed_line(df.n, df.item).alias("line")).first().line
+    assert [json.loads(part) for part in line.split("\t")] == [1, text]
+
+
+def test_period_name_with_a_space_and_a_file_without_lines(spark, scratch):
+    from loomwork.plans import retail
+    from loomwork.sources.retail import CSV_HEADER
+
+    # Made-up export files: one line of a customer, then the same period with a header only.
+    header = ",".join(CSV_HEADER)
+    line = "1,A,thing,2,2010-01-01 00:00:00,1.5,7,France"
+    for folder, lines in (("first", [header, line]), ("second", [header])):
+        spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/{folder}/Year 2009+10.csv")
+    table = f"{scratch}/kept"
+    retail.merge_period_revenue_job(spark, f"{scratch}/first/Year 2009+10.csv", table)
+    assert [tuple(r) for r in retail.read_period_revenue(spark, table).collect()] == [("Year 2009+10", "7", 3.0)]
+    retail.merge_period_revenue_job(spark, f"{scratch}/second/Year 2009+10.csv", table)
+    assert retail.read_period_revenue(spark, table).count() == 0
