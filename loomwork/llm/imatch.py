@@ -18,7 +18,7 @@ from loomwork.llm.storage import saved
 
 # The lexicon: terms in at least and at most these shares of the documents. With a mean of d distinct
 # terms per document it has at most d / LEAST_SHARE terms, however large the corpus.
-LEAST_SHARE = 0.004
+LEAST_SHARE = 0.01
 MOST_SHARE = 0.12
 SUBSETS = 12
 SUBSET_SIZES = (8, 64, 512)
