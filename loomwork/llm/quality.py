@@ -25,8 +25,9 @@ BITS = 16
 # Documents of each vote pattern to fit the scorer on, about; they are drawn by the hash of their text.
 PER_PATTERN = 400
 EM_STEPS = 100
-# A labeller votes against this share of the good texts at most.
-FALSE_ALARMS = 0.05
+# Least and largest share of the good texts, and of the bad ones, that a labeller votes against.
+FALSE_ALARMS = (1e-4, 0.02)
+FINDS = (0.1, 0.5)
 STEPS = 300
 
 _SHAPE = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^\W\d_]+|[^\w\s]+")
@@ -65,13 +66,10 @@ def labeller_model(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
         for is_good, sign in ((good, 1), (1 - good, -1)):
             weight = is_good * counts
             log_odds += sign * np.log((weight.sum() + 1) / (counts.sum() + 2))
-            for vote in (-1, 0):
-                cast = patterns == vote
-                rate = ((cast * weight[:, None]).sum(0) + 1) / (weight.sum() + 2)
-                if sign == 1:
-                    # Else two kinds of bad texts may be told apart in place of good and bad ones.
-                    rate = np.minimum(rate, FALSE_ALARMS) if vote else np.maximum(rate, 1 - FALSE_ALARMS)
-                log_odds += sign * (cast * np.log(rate)).sum(1)
+            against = patterns == -1
+            # Without limits, two kinds of bad texts may be told apart in place of good and bad ones.
+            rate = np.clip(((against * weight[:, None]).sum(0) + 1) / (weight.sum() + 2), *(FALSE_ALARMS if sign == 1 else FINDS))
+            log_odds += sign * np.where(against, np.log(rate), np.log(1 - rate)).sum(1)
         good = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
     return good
 
