@@ -43,7 +43,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """log10 probability of every document under a byte-context model of six sevenths of them."""
-    return ppm.score_documents(read_table(spark, sf_dir, "documents"), _share_of_ids(7) != 2)
+    return ppm.score_documents(read_table(spark, sf_dir, "documents"), _share_of_ids(7) != 2, F.col("lang"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
