@@ -3,8 +3,8 @@
 The stream is aggregated by ``(period, customer_id)`` in update mode; Spark
 keeps the running decimal sums in its checkpointed state store, so a stopped
 query restarts from its checkpoint without losing or recounting a line. Each
-micro-batch's changed rows go to a :class:`KeyedResultTable`, and the top
-customers per period are re-ranked from that table after every batch.
+micro-batch's changed rows go to a :class:`KeyedResultTable`. The top customers
+per period are ranked from that table when they are read, on the exact sums.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ LINE_SCHEMA = (
     "price decimal(18,3), customer_id string, country string, period string"
 )
 
-REVENUE_SCHEMA = "period string, customer_id string, revenue double"
-TOP_SCHEMA = "period string, rank int, customer_id string, revenue double"
+REVENUE_SCHEMA = f"period string, customer_id string, revenue {ops.REVENUE_TYPE}"
 
 
 def revenue_table(out: str) -> KeyedResultTable:
@@ -32,7 +31,7 @@ def revenue_table(out: str) -> KeyedResultTable:
 
 def top_customers_of(table: DataFrame, k: int = 10) -> DataFrame:
     ranked = top_k_per_group(table, ["period"], [F.col("revenue").desc(), F.col("customer_id")], k)
-    return ranked.select("period", "rank", "customer_id", "revenue")
+    return ranked.select("period", "rank", "customer_id", F.col("revenue").cast("double").alias("revenue"))
 
 
 def start_customer_revenue_stream(
@@ -40,37 +39,24 @@ def start_customer_revenue_stream(
     source: str,
     out: str,
     checkpoint: str,
-    with_top: int | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from the Parquet files under ``source``.
-
-    With ``with_top`` set, the top customers per period are rewritten to
-    ``out/top`` after each batch.
-    """
+    """Start the stream from the Parquet files under ``source``."""
     reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(source)
     sums = ops.exact_revenue_by(ops.known_customer_lines(lines), ["period", "customer_id"])
-    revenue = sums.select("period", "customer_id", F.col("revenue").cast("double").alias("revenue"))
-    table = revenue_table(out)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-        if with_top:
-            top = top_customers_of(table.read(batch.sparkSession), with_top)
-            top.write.mode("overwrite").parquet(f"{out}/top")
-
-    writer = revenue.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    write = revenue_table(out).write_batch
+    writer = sums.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_revenue(spark: SparkSession, out: str) -> DataFrame:
-    return revenue_table(out).read(spark)
+    return revenue_table(out).read(spark).withColumn("revenue", F.col("revenue").cast("double"))
 
 
-def current_top_customers(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(TOP_SCHEMA).parquet(f"{out}/top")
+def current_top_customers(spark: SparkSession, out: str, k: int = 10) -> DataFrame:
+    return top_customers_of(revenue_table(out).read(spark), k)

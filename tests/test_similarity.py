@@ -148,15 +148,12 @@ def test_best_match_for_all_small(spark):
     assert set(best) == {"0", "1", "2", "3", "4", "5", "6"}
 
 
-def test_lsh_windows_split_on_large_corpora(spark, sf001, monkeypatch):
+def test_copies_do_not_crowd_out_approximate_matches(spark):
     from loomwork.operators import pairs
 
-    docs = ops.documents(plans._papers(spark, sf001))
-    vectors = ops.paper_vectors(docs)
-    wide = {(r.id_a, r.id_b) for r in pairs.lsh_candidates(vectors, band_bits=4).collect()}
-    # With 4-bit bands, 250 papers need 4 more key bits to reach one-paper windows.
-    monkeypatch.setattr(pairs, "LSH_WINDOW_ROWS", 1)
-    narrow = {(r.id_a, r.id_b) for r in pairs.lsh_candidates(vectors, band_bits=4).collect()}
-    # Longer bucket keys give smaller windows and never pairs a paper with itself.
-    assert narrow and all(a < b for a, b in narrow)
-    assert len(narrow) < len(wide)
+    # Made-up vectors: 40 copies and one paper close to them.
+    rows = [(f"c{k:02d}", term, 1.0) for k in range(40) for term in "abcd"] + [("near", term, 1.0) for term in "abcde"]
+    vectors = spark.createDataFrame(rows, "id string, term string, weight double")
+    docs = vectors.select("id").distinct()
+    found = {r.id: (r.best_id, r.similarity) for r in pairs.approx_best_match_for_all(docs, vectors).collect()}
+    assert found == {**{f"c{k:02d}": ("near", 0.894) for k in range(40)}, "near": ("c00", 0.894)}

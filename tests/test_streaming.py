@@ -24,12 +24,12 @@ def test_customer_revenue_stream_restarts(spark, sf001, scratch):
     half = F.abs(F.xxhash64(*lines.columns)) % 2
     lines.where(half == 0).repartition(6).write.parquet(f"{scratch}/source/round=0")
     first = retail_stream.start_customer_revenue_stream(
-        spark, f"{scratch}/source/round=*", f"{scratch}/out", f"{scratch}/checkpoint", with_top=10, files_per_batch=1
+        spark, f"{scratch}/source/round=*", f"{scratch}/out", f"{scratch}/checkpoint", files_per_batch=1
     )
     first.awaitTermination()
     lines.where(half == 1).repartition(6).write.parquet(f"{scratch}/source/round=1")
     second = retail_stream.start_customer_revenue_stream(
-        spark, f"{scratch}/source/round=*", f"{scratch}/out", f"{scratch}/checkpoint", with_top=10, files_per_batch=1
+        spark, f"{scratch}/source/round=*", f"{scratch}/out", f"{scratch}/checkpoint", files_per_batch=1
     )
     second.awaitTermination()
     from loomwork.plans import retail
