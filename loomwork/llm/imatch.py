@@ -18,8 +18,10 @@ from loomwork.llm.storage import saved
 
 # The lexicon: terms in at least and at most these shares of the documents. With a mean of d distinct
 # terms per document it has at most d / LEAST_SHARE terms, however large the corpus.
-LEAST_SHARE = 0.01
+LEAST_SHARE = 0.004
 MOST_SHARE = 0.12
+# The lexicon is looked up by the last bits of a term.
+BUCKETS = 1024
 SUBSETS = 12
 SUBSET_SIZES = (8, 64, 512)
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -31,15 +33,22 @@ def term_hashes(text: Column) -> Column:
     return F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w)))
 
 
-def lexicon(docs: DataFrame) -> list[int]:
-    """Terms of ``docs.text`` whose document frequency lies in the band."""
+def lexicon(docs: DataFrame) -> DataFrame:
+    """Terms of ``docs.text`` whose document frequency lies in the band: one row, ``terms``, with an array per bucket."""
     terms = docs.select(F.explode(term_hashes(F.col("text"))).alias("term"))
     n = docs.count()
     band = F.col("count").between(max(2.0, LEAST_SHARE * n), max(2.0, MOST_SHARE * n))
-    return sorted(r.term for r in terms.groupBy("term").count().where(band).select("term").collect())
+    known = terms.groupBy("term").count().where(band)
+    filled = known.groupBy(_bucket(F.col("term")).alias("id")).agg(F.collect_list("term").alias("terms"))
+    every = docs.sparkSession.range(BUCKETS).join(filled, "id", "left")
+    return saved(every.agg(F.array_sort(F.collect_list(F.struct("id", "terms"))).alias("all")).select(F.col("all.terms")), "lexicon")
 
 
-def with_fingerprint(docs: DataFrame, text: str, name: str, terms: list[int]) -> DataFrame:
+def _bucket(term: Column) -> Column:
+    return term.bitwiseAND(BUCKETS - 1)
+
+
+def with_fingerprint(docs: DataFrame, text: str, name: str, terms: DataFrame) -> DataFrame:
     """``docs`` with the fingerprint of column ``text`` as array ``name``.
 
     Its parts are the hash of the whole lexicon part of the text, then one hash
@@ -47,9 +56,14 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, terms: list[int]) ->
     terms is described by all its terms instead.
     """
     hashed = docs.withColumn("_terms", F.array_sort(term_hashes(F.col(text))))
-    lookup = f"filter(_terms, h -> h IN ({', '.join(f'{t}L' for t in terms)}))" if terms else "slice(_terms, 1, 0)"
-    known = F.array(F.struct(F.col("_terms").alias("every"), F.expr(lookup).alias("known")))
+    hashed = hashed.crossJoin(F.broadcast(terms.withColumnRenamed("terms", "_lexicon")))
     # One-element arrays bind a value once for all its uses.
+    looked_up = F.array(F.struct(F.col("_terms").alias("every"), F.col("_lexicon").alias("lexicon")))
+
+    def in_lexicon(own: Column) -> Column:
+        return F.filter(own["every"], lambda h: F.array_contains(own["lexicon"][_bucket(h).cast("int")], h))
+
+    known = F.transform(looked_up, lambda own: F.struct(own["every"].alias("every"), in_lexicon(own).alias("known")))
     named = F.transform(known, lambda own: F.when(F.size(own["known"]) > 0, own["known"]).otherwise(own["every"]))
 
     def of_size(own: Column, size: int) -> Column:
@@ -66,7 +80,7 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, terms: list[int]) ->
     def parts(own: Column) -> Column:
         return F.concat(F.array(F.hash(own)), *(of_size(own, size) for size in SUBSET_SIZES))
 
-    return hashed.withColumn(name, F.transform(named, parts)[0]).drop("_terms")
+    return hashed.withColumn(name, F.transform(named, parts)[0]).drop("_terms", "_lexicon")
 
 
 def likeness(one: Column, two: Column) -> Column:
