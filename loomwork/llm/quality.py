@@ -18,11 +18,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomwork.llm.storage import saved
+
 BITS = 16
-# Documents of each vote pattern to fit the scorer on, about; they are drawn by the hash of their text.
+# Distinct texts of each vote pattern to fit the scorer on, at most.
 PER_PATTERN = 400
 EM_STEPS = 100
 # Least and largest share of the good texts, and of the bad ones, that a labeller votes against.
@@ -107,6 +109,28 @@ def fit_scorer(texts: list[str], good: np.ndarray, weight: np.ndarray) -> tuple[
     return weights, bias
 
 
+def draw_texts(docs: DataFrame, copies: DataFrame, names: list[str]) -> list[tuple[str, tuple[int, ...], float]]:
+    """Up to :data:`PER_PATTERN` distinct texts of each vote pattern: text, pattern and how many documents it stands for.
+
+    ``copies`` has the ``key`` of each distinct text, its votes and its number of documents ``n``. Texts are drawn by
+    priority sampling: one with many copies is drawn almost surely and stands for them, the others share the rest.
+    """
+    chance = (F.pmod(F.xxhash64("key"), F.lit(1 << 52)) + 1) / float(1 << 52)
+    ranked = copies.where("worded").withColumn("priority", chance / F.col("n"))
+    place = F.row_number().over(Window.partitionBy(*names).orderBy("priority", "key"))
+    first = ranked.withColumn("place", place).where(F.col("place") <= PER_PATTERN + 1).collect()
+    # The first text that isn't drawn tells how many documents a drawn one stands for at least.
+    least = {tuple(r[c] for c in names): 1 / r.priority for r in first if r.place > PER_PATTERN}
+    drawn = {}
+    for r in first:
+        if r.place <= PER_PATTERN:
+            pattern = tuple(r[c] for c in names)
+            drawn[r.key] = pattern, max(float(r.n), least.get(pattern, 0.0))
+    keys = docs.sparkSession.createDataFrame([(k,) for k in drawn], "key long")
+    texts = docs.select(F.xxhash64("text").alias("key"), "text").join(F.broadcast(keys), "key").dropDuplicates(["key"])
+    return [(r.text, *drawn[r.key]) for r in sorted(texts.collect()) if r.text.split()]
+
+
 def score_quality(docs: DataFrame) -> DataFrame:
     """Quality of every document: ``doc_id``, ``score`` (0 to 1, higher is better) and ``kept`` (from 0.5 on).
 
@@ -116,27 +140,18 @@ def score_quality(docs: DataFrame) -> DataFrame:
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), "")
     judged = votes(F.col("text"), F.col("words"))
     names = list(judged)
-    voted = docs.select("text", words.alias("words")).select("text", *(v.alias(name) for name, v in judged.items()))
-    counted = voted.groupBy(*names).agg(F.count("*").alias("n"))
-    counts = counted.orderBy(*names).collect()
-    if not counts:
+    voted = docs.select("text", words.alias("words")).select(
+        F.xxhash64("text").alias("key"), (F.size("words") > 0).alias("worded"), *(v.alias(name) for name, v in judged.items())
+    )
+    copies = saved(voted.groupBy("key", "worded", *names).agg(F.count("*").alias("n")), "votes")
+    counts = copies.groupBy(*names).agg(F.sum("n").alias("n")).orderBy(*names).collect()
+    drawn = draw_texts(docs, copies, names)
+    if not drawn:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(False).alias("kept"))
     patterns = np.array([[r[c] for c in names] for r in counts])
-    good = labeller_model(patterns, np.array([r.n for r in counts], float))
-    # Every pattern sends a bounded number of texts, so the share of rows that is drawn follows its count.
-    share = F.element_at(
-        F.create_map(*[x for r in counts for x in (F.lit(",".join(str(r[c]) for c in names)), F.lit(min(1.0, PER_PATTERN / r.n)))]),
-        F.concat_ws(",", *names),
-    )
-    drawn = voted.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).where("text IS NOT NULL")
-    rows = sorted(drawn.select("text", *names).collect())
-    of = {tuple(p): (g, r.n) for p, g, r in zip(patterns.tolist(), good, counts)}
-    kept = [(r.text, *of[tuple(r[1:])]) for r in rows if r.text.split()]
-    taken = {p: 0 for p in of}
-    for r in rows:
-        taken[tuple(r[1:])] += 1
-    weight = np.array([of[tuple(r[1:])][1] / taken[tuple(r[1:])] for r in rows if r.text.split()])
-    weights, bias = fit_scorer([k[0] for k in kept], np.array([k[1] for k in kept]), weight / max(1e-9, weight.sum()) * len(kept))
+    good = dict(zip(map(tuple, patterns.tolist()), labeller_model(patterns, np.array([r.n for r in counts], float))))
+    weight = np.array([n for _, _, n in drawn])
+    weights, bias = fit_scorer([t for t, _, _ in drawn], np.array([good[p] for _, p, _ in drawn]), weight / weight.sum() * len(drawn))
     shipped = docs.sparkSession.sparkContext.broadcast((weights, bias))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
