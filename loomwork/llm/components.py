@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.llm.storage import saved
+from loomwork.llm.storage import WorkTables
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
+def connected_groups(links: DataFrame, work: WorkTables | None = None) -> DataFrame:
     """The smallest id reachable from each linked id.
 
     ``links`` has long columns ``a`` and ``b``. Returns ``id`` and ``root``
-    for every id in a link. Each pass takes the smallest label among the
-    neighbours, then follows the label's own label, so long chains shrink
-    quickly; it ends when no label changes. Labels and links stay in tables.
+    for every id in a link, as a table that ``work`` has saved. Each pass takes
+    the smallest label among the neighbours, then follows the label's own
+    label, so long chains shrink quickly; it ends when no label changes. Labels
+    and links stay in tables, and a pass removes those of the pass before it.
     """
-    both = saved(
-        links.where("a <> b").select("a", "b").union(links.where("a <> b").select("b", "a")).distinct(), "links"
-    )
-    labels = saved(
+    work = work or WorkTables(links.sparkSession)
+    both = links.where("a <> b").select("a", "b").union(links.where("a <> b").select("b", "a")).distinct()
+    both = work.save(both, "links")
+    labels = work.save(
         both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("root")),
         "labels",
     )
@@ -33,12 +34,15 @@ def connected_groups(links: DataFrame) -> DataFrame:
         lower = labels.join(near, "id").select(
             "id", F.col("root").alias("before"), F.least("root", "seen").alias("root")
         )
-        lower = saved(lower, "labels")
+        lower = work.save(lower, "labels")
         jump = lower.select(F.col("id").alias("root"), F.col("root").alias("next"))
         after = lower.join(jump, "root", "left").select(
             "id", "before", F.least("root", F.coalesce("next", "root")).alias("root")
         )
-        after = saved(after, "labels")
-        labels = after.select("id", "root")
-        if after.where("before <> root").isEmpty():
-            return labels
+        after = work.save(after, "labels")
+        settled = after.where("before <> root").isEmpty()
+        work.drop(labels, lower)
+        labels = after
+        if settled:
+            work.drop(both)
+            return labels.select("id", "root")

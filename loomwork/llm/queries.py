@@ -7,7 +7,20 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomwork.llm import bpe, exact_dedup, imatch, mixing, near_dedup, ppm, quality, token_rollup, toxicity, url_rules
+from loomwork.llm import (
+    bpe,
+    collocations,
+    exact_dedup,
+    imatch,
+    mixing,
+    near_dedup,
+    ppm,
+    quality,
+    simhash,
+    token_rollup,
+    toxicity,
+    url_rules,
+)
 from loomwork.session import new_work_folder
 from loomwork.tables import read_table
 
@@ -82,3 +95,13 @@ def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of every document encoded and decoded again."""
     return bpe.encode_documents(read_table(spark, sf_dir, "documents"), bpe.read_definition())
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of three-word shingles differ in two bits at most."""
+    return simhash.simhash_groups(read_table(spark, sf_dir, "documents"), words=3)
+
+
+def word_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations.collocations(read_table(spark, sf_dir, "documents"))
