@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork import tables
+from loomwork.operators import baskets, customers, recommend, returns
 from loomwork.operators import retail as ops
 from loomwork.plans.common import materialize
 from loomwork.sources.keyed_text import keyed_line, write_keyed_lines
@@ -95,6 +96,31 @@ def product_cancellation_share(spark: SparkSession, folder: str) -> DataFrame:
     return ops.product_cancellation_share(_lines(spark, folder))
 
 
+def match_returns_to_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.match_returns_to_purchases(_lines(spark, folder))
+
+
+def product_association_rules(
+    spark: SparkSession, folder: str, min_support: float = 0.01, min_confidence: float = 0.3
+) -> DataFrame:
+    return baskets.association_rules(baskets.baskets(_lines(spark, folder)), min_support, min_confidence)
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_value_scores(_lines(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_retention(_lines(spark, folder))
+
+
+def recommend_products(
+    spark: SparkSession, folder: str, k: int = 10, learn_from: Sequence[str] = ("2009-2010",)
+) -> DataFrame:
+    """New products for each customer, learnt from the purchases of the given export periods."""
+    return recommend.recommend_products(ops.union_periods(_lines(spark, folder), learn_from), k)
+
+
 # File-to-file jobs over the yearly CSV exports.
 
 
@@ -245,3 +271,35 @@ FROM (SELECT stock_code,
              sum(CASE WHEN starts_with(invoice, 'C') THEN abs(quantity) ELSE 0 END) AS back
       FROM retail_lines GROUP BY stock_code)
 """
+
+CUSTOMER_VALUE_SCORES_SQL = f"""
+WITH c AS (
+  SELECT customer_id,
+         CAST((SELECT max(invoice_date) FROM retail_lines) AS DATE)
+           - CAST(max(invoice_date) FILTER (quantity > 0) AS DATE) AS recency_days,
+         count(DISTINCT invoice) FILTER (quantity > 0) AS n_invoices,
+         sum(price * quantity) AS revenue
+  FROM retail_lines WHERE {_KNOWN} GROUP BY customer_id HAVING count(*) FILTER (quantity > 0) > 0)
+SELECT customer_id, CAST(recency_days AS INTEGER) AS recency_days, n_invoices, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER) AS r,
+       CAST(1 + 5 * (rank() OVER (ORDER BY n_invoices) - 1) // count(*) OVER () AS INTEGER) AS f,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS m
+FROM c
+"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+  FROM retail_lines WHERE {_KNOWN} AND quantity > 0),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS n_customers FROM cohorts GROUP BY cohort),
+grid AS (
+  SELECT cohort, n_customers, unnest(range(0, 1 + date_diff('month', cohort, (SELECT max(month) FROM active)))) AS month_no
+  FROM sizes),
+counts AS (
+  SELECT cohort, date_diff('month', cohort, month) AS month_no, count(*) AS n_active
+  FROM active JOIN cohorts USING (customer_id) GROUP BY ALL)
+SELECT cohort, CAST(month_no AS INTEGER) AS month_no, n_customers, coalesce(n_active, 0) AS n_active,
+       coalesce(n_active, 0) / n_customers AS retention
+FROM grid LEFT JOIN counts USING (cohort, month_no)
+"""
