@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork import tables
-from loomwork.operators import pairs
+from loomwork.operators import coauthors, pairs, paper_copies, topics
 from loomwork.operators import similarity as ops
 from loomwork.plans.common import materialize, reused
+from loomwork.session import new_work_folder
 from loomwork.sources.keyed_text import keyed_line, write_keyed_lines
-from loomwork.sources.papers import scan_papers_jsonl
+from loomwork.sources.papers import scan_papers_jsonl, write_jsonl
 
 
 def _papers(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,6 +114,27 @@ def approx_similar_papers_for_all(spark: SparkSession, folder: str) -> DataFrame
     return pairs.approx_best_match_for_all(docs, reused(ops.paper_vectors(docs)))
 
 
+def deduplicate_papers(spark: SparkSession, folder: str, threshold: float = 0.9, out: str | None = None) -> DataFrame:
+    """Group copies and near copies; the kept papers are written whole, as JSON Lines, to ``<out>/papers``."""
+    papers = _papers(spark, folder)
+    groups = paper_copies.deduplicate_papers(papers, threshold)
+    kept = papers.join(groups.where("keep").select("id"), "id", "left_semi")
+    write_jsonl(kept, f"{out or new_work_folder(spark, 'deduplicate_papers')}/papers")
+    return groups
+
+
+def paper_topics(spark: SparkSession, folder: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """Each paper's topic; lines ``n_papers<TAB>heaviest terms``, one per topic, go to ``<out>/lines``."""
+    placed, described = topics.paper_topics(_papers(spark, folder), k)
+    lines = described.select(keyed_line(F.col("n_papers"), F.col("terms")).alias("line"))
+    write_keyed_lines(lines, "line", f"{out or new_work_folder(spark, 'paper_topics')}/lines")
+    return placed
+
+
+def coauthor_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return coauthors.coauthor_ranking(_papers(spark, folder))
+
+
 # File-to-file job over JSON Lines exports.
 
 
