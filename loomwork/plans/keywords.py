@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork import tables
+from loomwork.operators import genres
 from loomwork.operators import keywords as ops
 from loomwork.operators.ranking import top_k
 from loomwork.plans.common import materialize
@@ -94,6 +95,10 @@ def keyword_counts_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     return ops.keyword_counts_by_decade(_titles(spark, folder), _lexicon(spark, folder))
 
 
+def guess_missing_genres(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.guess_missing_genres(_titles(spark, folder), _lexicon(spark, folder))
+
+
 # File-to-file jobs over tab-separated catalog dumps.
 
 
@@ -205,3 +210,22 @@ FROM ({TITLE_KEYWORDS_SQL}) k JOIN title_basics t USING (tconst)
 WHERE t.title_type IN ('short', 'movie') AND regexp_matches(t.start_year, '^[0-9]{{4}}$')
 GROUP BY ALL
 """
+
+GUESS_MISSING_GENRES_SQL = f"""
+WITH kw AS ({TITLE_KEYWORDS_SQL}),
+of_title AS (SELECT DISTINCT tconst, genre FROM ({EXPLODE_GENRES_SQL}) WHERE genre <> '\\n'),
+seen AS (SELECT genre, keyword, count(*) AS c FROM kw JOIN of_title USING (tconst) GROUP BY ALL),
+words AS (SELECT genre, sum(c) AS c FROM seen GROUP BY genre),
+g AS (
+  SELECT genre, ln((n + 1) / (sum(n) OVER () + count(*) OVER ())) AS prior,
+         coalesce(words.c, 0) + (SELECT count(DISTINCT keyword) FROM seen) AS total
+  FROM (SELECT genre, count(*) AS n FROM of_title GROUP BY genre) LEFT JOIN words USING (genre)),
+unknown AS (
+  SELECT tconst, keyword FROM title_basics LEFT JOIN (SELECT * FROM kw WHERE keyword IN (SELECT keyword FROM seen)) USING (tconst)
+  WHERE genres = '\\N'),
+scored AS (
+  SELECT tconst, genre, any_value(prior) + sum(CASE WHEN keyword IS NULL THEN 0 ELSE ln((coalesce(c, 0) + 1) / total) END) AS score
+  FROM unknown CROSS JOIN g LEFT JOIN seen USING (genre, keyword) GROUP BY ALL),
+best AS (SELECT *, max(score) OVER (PARTITION BY tconst) AS top FROM scored)
+SELECT tconst, min(genre) AS genre, arg_min(score, genre) AS score FROM best WHERE score >= top - 1e-9 GROUP BY tconst
+"""

@@ -1,6 +1,9 @@
+import math
+
 import pytest
 
 from loomwork.operators import keywords as ops
+from loomwork.operators.genres import guess_missing_genres
 from loomwork.plans import keywords as plans
 from tests.compare import assert_same, duck, normalized, spark_rows
 
@@ -18,6 +21,7 @@ CASES = [
     (plans.top_title_keywords_table, plans.TOP_TITLE_KEYWORDS_SQL),
     (plans.top_genre_keywords_table, plans.TOP_GENRE_KEYWORDS_SQL),
     (plans.keyword_counts_by_decade, plans.KEYWORD_COUNTS_BY_DECADE_SQL),
+    (plans.guess_missing_genres, plans.GUESS_MISSING_GENRES_SQL),
 ]
 
 
@@ -117,3 +121,18 @@ def test_vote_with_a_long_word_list(spark):
     lexicon = ops.load_lexicon(spark.createDataFrame(words, "lang string, list string, word string"))
     votes = {r.tconst: (r.en_hits, r.other_hits, r.is_english) for r in ops.language_vote(titles, lexicon).collect()}
     assert votes == {"tt1": (2, 0, True), "tt2": (0, 1, False)}
+
+
+def test_tied_genres_go_to_the_first(spark):
+    # Made-up titles: two genres with the same keywords, a third with more titles.
+    rows = [("1", "Sun moon", "B,A"), ("2", "Star", "C"), ("3", "Star", "C"), ("4", "moon", "\\N"), ("5", "", "\\N"), ("6", "Word", "\\N")]
+    titles = spark.createDataFrame([(i, "movie", p, p, "0", "", "", "", g) for i, p, g in rows], TITLE_SCHEMA)
+    lexicon = ops.load_lexicon(small(spark)[1])
+    got = {r.tconst: (r.genre, r.score) for r in guess_missing_genres(titles, lexicon).collect()}
+    # N = 4 and G = 3; each genre holds two keywords of a vocabulary of three.
+    assert got == {
+        "4": ("a", pytest.approx(math.log(2 / 7) + math.log(2 / 5))),
+        "5": ("c", pytest.approx(math.log(3 / 7))),
+        "6": ("c", pytest.approx(math.log(3 / 7))),
+    }
+    assert guess_missing_genres(titles.where("tconst > '3'"), lexicon).collect() == []
