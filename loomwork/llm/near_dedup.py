@@ -13,10 +13,13 @@ Large groups stay cheap without leaving out a link between different sets:
 
 * equal sets are one node of the link graph, named by a digest of the set;
 * a small band bucket proposes all its pairs;
-* in a large bucket every node proposes only its most similar node that is not
-  yet connected to it. A few rounds connect a large group this way. What is
-  still unconnected then is compared in full, by registers and in blocks of
-  bounded size, and only likely pairs leave a block.
+* nodes connected by large buckets form a family. A family is dealt into blocks
+  of bounded size, and a block compares its full sets at once and returns only
+  links that connect what all of its links connect. Nodes with many links then
+  visit every block, which joins most of a large family. What is still apart
+  from a family's largest group is compared with all of the family.
+
+Full sets are taken from the texts once, for nodes with a possible link.
 """
 
 from __future__ import annotations
@@ -24,16 +27,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.llm.components import connected_groups
 from loomwork.llm.shingles import blocks, mix, shingle_sets
-from loomwork.llm.storage import saved
+from loomwork.operators.components import connected_groups
+from loomwork.worktables import WorkTables
 
 REGISTERS = 64
 BASE = 1.001
@@ -43,9 +45,13 @@ TOP = 2**16 - 1
 MISS = 1e-5
 # A candidate is dropped when its likelihood estimate is this many standard deviations below the threshold.
 DEVIATIONS = 4.5
-# Buckets up to this size propose all pairs; larger ones are compared in blocks.
+# Buckets up to this size propose all pairs; larger ones make families that are compared in blocks.
 SMALL_BUCKET = 12
+# Most sets, and most shingles of all sets, in a block.
 BLOCK_NODES = 1500
+BLOCK_SHINGLES = 1_000_000
+# Nodes of each block that visit all blocks of their family: those with the most links.
+VISITORS = 8
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _RANDOM.integers(0, 2**64, REGISTERS, dtype=np.uint64) | np.uint64(1)
@@ -170,8 +176,8 @@ def _promising(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFram
     )
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """The shingle set of every node in ``nodes``, from the text of its representative document."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``node`` and ``members``, the shingle set, of the documents whose ``doc_id`` is in ``wanted``."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +189,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                     ["node", "members"],
                 )
 
-    texts = docs.select("doc_id", "text").join(nodes.select("doc_id"), "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    # Repeated ids can bring in other texts and a text twice.
     return texts.select("text").mapInArrow(members, "node long, members binary")
 
 
@@ -208,76 +215,117 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return joined.mapInArrow(linked, "a long, b long")
 
 
-def _within_blocks(members: DataFrame, threshold: float, seed: int | None) -> DataFrame:
-    """Likely pairs of unconnected nodes in large buckets, compared by registers in blocks of bounded size.
-
-    With a ``seed`` each bucket is dealt into blocks by hash and every node
-    proposes its most similar unconnected node of the block. Without one, every
-    two blocks of a bucket meet and all likely pairs are returned.
+def common_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every two sets of 64-bit hashes."""
+    members, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(members, kind="stable")
+    members, owner = members[order], owner[order]
+    starts = np.flatnonzero(np.append(True, members[1:] != members[:-1]))
+    holders = np.diff(np.append(starts, len(members)))
+    # Shingles held by the same sets count together.
+    held_by = np.add.reduceat(mix(owner.astype(np.uint64) + np.uint64(1)), starts)
+    _, first, weight = np.unique(held_by, return_index=True, return_counts=True)
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, len(first), 4096):
+        some = first[at : at + 4096]
+        column = np.repeat(np.arange(len(some)), holders[some])
+        steps = np.arange(len(column)) - np.repeat(np.cumsum(holders[some]) - holders[some], holders[some])
+        table = np.zeros((len(sets), len(some)), np.float32)
+        table[owner[np.repeat(starts[some], holders[some]) + steps], column] = 1
+        common += (table * weight[at : at + 4096].astype(np.float32)) @ table.T
+    return common.astype(np.int64)
+
+
+def _links_in_blocks(dealt: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect what all links within each block connect.
+
+    Rows with ``a`` equal to ``b`` name the nodes with the most links.
     """
-    least = threshold - DEVIATIONS * (threshold * (1 - threshold) / REGISTERS) ** 0.5
-
-    def compare(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        node, root, size = (table[c].to_numpy() for c in ("node", "root", "n_shingles"))
-        left = right = np.arange(len(node))
-        if seed is None:
-            cell, side = table["cell"][0].as_py(), table["part"].to_numpy()
-            left, right = np.flatnonzero(side == cell[0]), np.flatnonzero(side == cell[1])
-        equal = np.zeros((len(left), len(right)), np.uint8)
-        for i in range(REGISTERS):
-            equal += rows[left, i][:, None] == rows[right, i][None, :]
-        small, large = (f(size[left][:, None], size[right][None, :]) for f in (np.minimum, np.maximum))
-        equal[(root[left][:, None] == root[right][None, :]) | (small < large * (threshold - 1e-9))] = 0
-        if seed is None:
-            one, two = np.nonzero(equal >= max(1, least * REGISTERS))
-        else:
-            one, two = np.arange(len(left)), equal.argmax(1)
-            found = equal[one, two] >= max(1, least * REGISTERS)
-            one, two = one[found], two[found]
-        a, b = node[left[one]], node[right[two]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    parts = F.ceil(F.col("size") / BLOCK_NODES)
-    dealt = members.withColumn("part", F.pmod(F.xxhash64("node", F.lit(seed or 0)), parts))
-    if seed is None:
-        others = F.transform(
-            F.sequence(F.lit(0).cast("long"), parts - 1),
-            lambda other: F.array(F.least("part", other), F.greatest("part", other)),
-        )
-        return dealt.withColumn("cell", F.explode(others)).groupBy("band", "cell").applyInArrow(compare, "a long, b long")
-    return dealt.groupBy("band", "part").applyInArrow(compare, "a long, b long")
-
+    ratio = Fraction(threshold).limit_denominator(10_000)
 
-def _links(docs: DataFrame, nodes: DataFrame, words: int, threshold: float) -> list[DataFrame]:
-    """Tables of links that connect exactly the nodes connected by all links between bucket mates."""
-    buckets = nodes.select(F.explode("bands").alias("band"), "node")
-    sizes = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    grouped = saved(buckets.join(sizes, "band"), "buckets")
+    def compare(block: pa.Table) -> pa.Table:
+        nodes, first = np.unique(block["node"].to_numpy(), return_index=True)
+        sets = [np.frombuffer(block["members"][i].as_buffer(), np.uint64) for i in first.tolist()]
+        common, sizes = common_sizes(sets), np.array([len(s) for s in sets])
+        linked = ratio.denominator * common >= ratio.numerator * (sizes[:, None] + sizes[None, :] - common)
+        found, one, two = np.zeros(len(nodes), bool), [], []
+        for start in range(len(nodes)):
+            waiting = [] if found[start] else [start]
+            found[start] = True
+            while waiting:
+                node = waiting.pop()
+                new = np.flatnonzero(linked[node] & ~found)
+                found[new] = True
+                one.append(np.full(len(new), node))
+                two.append(new)
+                waiting.extend(new.tolist())
+        busy = np.argsort(-linked.sum(1), kind="stable")[:VISITORS]
+        one, two = (nodes[np.concatenate([*ends, busy])] for ends in (one, two))
+        return pa.table({"a": one, "b": two})
+
+    return dealt.select(*keys, "node", "members").groupBy(*keys).applyInArrow(compare, "a long, b long")
+
+
+def _dealt(family: DataFrame, seed: int, name: str = "part") -> DataFrame:
+    """``family`` with each node's part of its family, so that a part fits a block."""
+    sizes = family.groupBy("family").agg(F.count("*").alias("nodes"), F.sum(F.length("members") / 8).alias("shingles"))
+    parts = F.ceil(F.greatest(F.col("nodes") / BLOCK_NODES, F.col("shingles") / BLOCK_SHINGLES))
+    sizes = sizes.select("family", parts.alias(f"{name}s"))
+    return family.join(sizes, "family").withColumn(name, F.pmod(F.xxhash64("node", F.lit(seed)), F.col(f"{name}s")))
+
+
+def _family_links(family: DataFrame, threshold: float, work: WorkTables) -> list[DataFrame]:
+    """Links that connect what all links within each family connect; ``family`` has ``family``, ``node``, ``members``."""
+    dealt = _dealt(family, 1)
+    links = [work.save(_links_in_blocks(dealt, ["family", "part"], threshold), "family_links")]
+    large = _dealt(family, 2).where("parts > 1")
+    if large.isEmpty():
+        return links
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        likely = saved(_promising(pairs.distinct(), nodes, threshold), "candidates")
-        wanted = likely.select(F.col("a").alias("node")).union(likely.select("b"))
-        sets = saved(_full_sets(docs, nodes.join(wanted, "node", "left_semi"), words), "sets")
-        return saved(_confirmed(likely, sets, threshold), "links")
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
 
+    visitors = large.join(links[0].where("a = b").select(F.col("a").alias("node")).distinct(), "node", "left_semi")
+    visited = large.select("family", "part", "node", "members").union(
+        visitors.select("family", every("parts").alias("part"), "node", "members")
+    )
+    links.append(work.save(_links_in_blocks(visited, ["family", "part"], threshold), "family_links"))
+
+    roots = connected_groups(links[0].union(links[1]), work).withColumnRenamed("id", "node")
+    rooted = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = work.save(rooted, "rooted")
+    groups = rooted.groupBy("family", "root").agg(F.count("*").alias("n"))
+    main = groups.groupBy("family").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
+    apart = rooted.join(main, "family").where("root <> main").select("family", "node", "members", "part", "parts")
+    if not apart.isEmpty():
+        apart = work.save(_dealt(apart, 3, "row"), "apart")
+        rows = apart.select("family", "rows").distinct()
+        everybody = rooted.join(rows, "family").select("family", every("rows").alias("row"), "part", "node", "members")
+        met = everybody.union(apart.select("family", "row", every("parts").alias("part"), "node", "members"))
+        links.append(work.save(_links_in_blocks(met, ["family", "row", "part"], threshold), "family_links"))
+    return links
+
+
+def _links(docs: DataFrame, nodes: DataFrame, words: int, threshold: float, work: WorkTables) -> DataFrame:
+    """Links that connect exactly the nodes connected by all links between bucket mates."""
+    buckets = nodes.select(F.explode("bands").alias("band"), "node")
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
+    grouped = work.save(buckets.join(sizes, "band"), "buckets")
     small = grouped.where(F.col("size") <= SMALL_BUCKET)
     mates = small.select("band", F.col("node").alias("b"))
     pairs = small.select("band", F.col("node").alias("a")).join(mates, "band").where("a < b").select("a", "b")
-    large = grouped.where(F.col("size") > SMALL_BUCKET)
-    if large.isEmpty():
-        return [confirmed(pairs)]
-    large = saved(large.join(nodes.select("node", "n_shingles", "registers"), "node"), "large")
-    links = [confirmed(pairs.union(_within_blocks(large.withColumn("root", F.col("node")), threshold, 1)))]
-    for seed in count(2):
-        roots = connected_groups(reduce(DataFrame.union, links)).withColumnRenamed("id", "node")
-        rooted = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        per_band = rooted.groupBy("band").agg(F.min("root").alias("first"), F.max("root").alias("last"))
-        rooted = saved(rooted.join(per_band.where("first <> last").select("band"), "band", "left_semi"), "rooted")
-        links.append(confirmed(_within_blocks(rooted, threshold, seed)))
-        if links[-1].isEmpty():
-            links.append(confirmed(_within_blocks(rooted, threshold, None)))
-            return links
+    likely = work.save(_promising(pairs.distinct(), nodes, threshold), "candidates")
+    large = grouped.where(F.col("size") > SMALL_BUCKET).select(F.col("first").alias("a"), F.col("node").alias("b"))
+    families = work.save(connected_groups(large, work), "families")
+    work.drop(grouped)
+
+    wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).union(families.select("id")).distinct()
+    wanted = work.save(nodes.join(wanted, "node", "left_semi").select("doc_id"), "wanted")
+    sets = work.save(_full_sets(docs, wanted, words), "sets")
+    links = [work.save(_confirmed(likely, sets, threshold), "links")]
+    family = families.select(F.col("id").alias("node"), F.col("root").alias("family")).join(sets, "node")
+    links += _family_links(family, threshold, work)
+    return work.save(reduce(DataFrame.union, links), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -290,26 +338,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     that repeat a ``doc_id`` are separate documents, grouped by their own
     texts. A null ``doc_id`` stands alone and is kept.
     """
-    sketched = saved(sketches(docs, words, threshold), "sketches")
+    work = WorkTables(docs.sparkSession)
+    sketched = work.save(sketches(docs, words, threshold), "sketches")
     linkable = sketched.where("node IS NOT NULL AND doc_id IS NOT NULL")
     # Any row of a node has the same set, so the one with the smallest id stands for all.
     nodes = linkable.groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "registers"))
     )
-    nodes = saved(nodes, "nodes")
-    placed = nodes.select("node", "doc_id")
-    links = _links(docs, nodes, words, threshold)
-    if links:
-        groups = connected_groups(reduce(DataFrame.union, links)).withColumnRenamed("id", "node")
-        placed = placed.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-        placed = placed.join(least, "root").select("node", "component_id")
-    else:
-        placed = placed.withColumnRenamed("doc_id", "component_id")
+    nodes = work.save(nodes, "nodes")
+    slim = work.save(sketched.select("doc_id", "n_shingles", "node"), "documents")
+    work.keep_only(nodes, slim)
+    links = _links(docs, nodes, words, threshold, work)
+    placed = work.save(nodes.select("node", "doc_id"), "placed")
+    work.keep_only(links, placed, slim)
+    groups = connected_groups(links, work).withColumnRenamed("id", "node")
+    rooted = placed.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    found = work.save(rooted.join(least, "root").select("node", "component_id"), "components")
+    work.keep_only(slim, found)
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (
-        sketched.select("doc_id", "n_shingles", "node")
-        .join(placed, "node", "left")
+        slim.join(found, "node", "left")
         .select("doc_id", "n_shingles", own.alias("component_id"))
         .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
     )
