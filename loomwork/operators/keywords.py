@@ -209,15 +209,19 @@ def genre_keyword_counts(titles: DataFrame, lexicon: Lexicon, types: Sequence[st
     return keywords.groupBy("genre", "keyword").agg(F.count("*").alias("n"))
 
 
-def top_title_keywords(titles: DataFrame, lexicon: Lexicon, k: int = 50) -> DataFrame:
-    """The ``k`` most frequent keywords of movies and shorts, ranked."""
-    counts = keyword_counts(titles, lexicon, MOVIES_AND_SHORTS)
+def top_title_keywords(
+    titles: DataFrame, lexicon: Lexicon, k: int = 50, types: Sequence[str] = MOVIES_AND_SHORTS
+) -> DataFrame:
+    """The ``k`` most frequent keywords of titles of ``types``, ranked."""
+    counts = keyword_counts(titles, lexicon, types)
     return top_k(counts, [F.col("n").desc(), F.col("keyword")], k).select("rank", "keyword", "n")
 
 
-def top_genre_keywords(titles: DataFrame, lexicon: Lexicon, k: int = 15) -> DataFrame:
-    """Per genre, the ``k`` most frequent keywords of shorts, ranked."""
-    counts = genre_keyword_counts(titles, lexicon, SHORTS)
+def top_genre_keywords(
+    titles: DataFrame, lexicon: Lexicon, k: int = 15, types: Sequence[str] = SHORTS
+) -> DataFrame:
+    """Per genre, the ``k`` most frequent keywords of titles of ``types``, ranked."""
+    counts = genre_keyword_counts(titles, lexicon, types)
     ranked = top_k_per_group(counts, ["genre"], [F.col("n").desc(), F.col("keyword")], k)
     return ranked.select("genre", "rank", "keyword", "n")
 

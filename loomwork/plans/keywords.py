@@ -109,18 +109,20 @@ def _finish(result: DataFrame, line, out: str) -> DataFrame:
 
 
 def top_title_keywords_job(
-    spark: SparkSession, tsv_paths: Sequence[str], word_lists: DataFrame, out: str, k: int = 50
-) -> DataFrame:
-    """Top keywords of movies and shorts; lines are ``n<TAB>keyword``."""
-    result = ops.top_title_keywords(scan_titles_tsv(spark, tsv_paths), ops.load_lexicon(word_lists), k)
+    spark: SparkSession, tsv_paths: Sequence[str], word_lists: DataFrame, out: str, k: int = 50,
+    types: Sequence[str] = ops.MOVIES_AND_SHORTS,
+) -> DataFrame:
+    """Top keywords of titles of ``types``; lines are ``n<TAB>keyword``."""
+    result = ops.top_title_keywords(scan_titles_tsv(spark, tsv_paths), ops.load_lexicon(word_lists), k, types)
     return _finish(result, keyed_line(F.col("n"), F.col("keyword")), out)
 
 
 def top_genre_keywords_job(
-    spark: SparkSession, tsv_paths: Sequence[str], word_lists: DataFrame, out: str, k: int = 15
-) -> DataFrame:
-    """Top keywords of shorts per genre; lines are ``n<TAB>[genre, keyword]``."""
-    result = ops.top_genre_keywords(scan_titles_tsv(spark, tsv_paths), ops.load_lexicon(word_lists), k)
+    spark: SparkSession, tsv_paths: Sequence[str], word_lists: DataFrame, out: str, k: int = 15,
+    types: Sequence[str] = ops.SHORTS,
+) -> DataFrame:
+    """Top keywords per genre of titles of ``types``; lines are ``n<TAB>[genre, keyword]``."""
+    result = ops.top_genre_keywords(scan_titles_tsv(spark, tsv_paths), ops.load_lexicon(word_lists), k, types)
     return _finish(result, keyed_line(F.col("n"), F.array("genre", "keyword")), out)
 
 

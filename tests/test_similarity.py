@@ -157,3 +157,29 @@ def test_copies_do_not_crowd_out_approximate_matches(spark):
     docs = vectors.select("id").distinct()
     found = {r.id: (r.best_id, r.similarity) for r in pairs.approx_best_match_for_all(docs, vectors).collect()}
     assert found == {**{f"c{k:02d}": ("near", 0.894) for k in range(40)}, "near": ("c00", 0.894)}
+
+
+def test_chains_of_equal_vectors_are_one_group(spark):
+    from loomwork.operators import pairs
+
+    # Made-up weights: neighbours lie within the tolerance, the ends of the chain don't; "far" touches nobody.
+    weights = {"p0": 0.3, "p1": 0.3 + 8e-13, "p2": 0.3 + 16e-13, "p3": 0.3 + 24e-13, "far": 0.3 + 9e-12}
+    rows = [(i, term, w if term == "y" else 1.0) for i, w in weights.items() for term in "xyz"]
+    vectors = spark.createDataFrame(rows, "id string, term string, weight double")
+    groups = pairs.same_vector_groups(vectors.select("id").distinct(), vectors).collect()
+    assert sorted(tuple(r) for r in groups) == [(f"p{i}", "p0", 4) for i in range(4)]
+
+
+def test_small_collections_miss_no_similar_paper(spark):
+    import random
+
+    from loomwork.operators import pairs
+
+    for seed in range(3):
+        dice = random.Random(seed)
+        # Made-up vectors of equal weights; many pairs share just half their terms.
+        sets = {f"p{i}": frozenset(dice.sample("abcdefghij", 4)) for i in range(8)}
+        vectors = spark.createDataFrame([(i, t, 1.0) for i, s in sets.items() for t in s], "id string, term string, weight double")
+        found = {r.id: r.similarity for r in pairs.approx_best_match_for_all(vectors.select("id").distinct(), vectors).collect()}
+        best = {i: max((len(s & o) / 4 for o in sets.values() if o != s), default=0) for i, s in sets.items()}
+        assert all(found.get(i, 0) >= b - 0.05 for i, b in best.items() if b >= 0.5)
