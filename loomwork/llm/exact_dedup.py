@@ -9,6 +9,8 @@ and only those are appended.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,27 @@ def deduplicate(docs: DataFrame, table: str, buckets: int = BUCKETS) -> DataFram
     )
 
 
+def deduplicate_in_batches(docs: DataFrame, table: str, batches: int = 3, buckets: int = BUCKETS) -> DataFrame:
+    """:func:`deduplicate` for documents that enter the index ``table`` in batches, largest ids first.
+
+    A text of a later batch is dropped when the index holds it from an earlier
+    one. ``group_size`` counts the rows of all batches with the text. The
+    batches are ranges of ``doc_id`` of about equal size; null ids come last.
+    """
+    cuts = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)
+    limits = [None, *sorted({int(cut) for cut in cuts}, reverse=True), None]
+    marked = []
+    for upper, lower in zip(limits, limits[1:]):
+        batch = docs if upper is None else docs.where((F.col("doc_id") <= upper) | F.col("doc_id").isNull())
+        batch = batch if lower is None else batch.where(F.col("doc_id") > lower)
+        marked.append(saved(deduplicate(batch, table, buckets), "marked_batch"))
+    rows = reduce(DataFrame.union, marked)
+    sizes = rows.groupBy("text_sha256").agg(F.count("*").alias("group_size"))
+    return rows.drop("group_size").join(sizes, "text_sha256").select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256"
+    )
+
+
 def without_duplicates(docs: DataFrame, table: str, buckets: int = BUCKETS) -> DataFrame:
     """The rows of ``docs`` that :func:`deduplicate` keeps, with their own columns."""
     marked = deduplicate(docs, table, buckets)

@@ -21,6 +21,7 @@ from loomwork.llm import (
     toxicity,
     url_rules,
 )
+from loomwork.llm.storage import saved
 from loomwork.session import new_work_folder
 from loomwork.tables import read_table
 
@@ -74,8 +75,8 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which document of each group of equal texts stays, by a new digest index."""
-    return exact_dedup.deduplicate(read_table(spark, sf_dir, "documents"), f"digests_{uuid.uuid4().hex}")
+    """Which document of each group of equal texts stays, by a digest index that the documents enter in batches."""
+    return exact_dedup.deduplicate_in_batches(read_table(spark, sf_dir, "documents"), f"digests_{uuid.uuid4().hex}")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,11 +85,26 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version after the whole table is committed."""
-    docs = read_table(spark, sf_dir, "documents").select("text", "source", "lang")
+    """Documents and tokens by source, language and tokenizer version.
+
+    Two thirds of the documents are counted when they arrive. The others arrive
+    with an estimate, four characters a token, that a later batch revises. One
+    batch is committed again, as after a failure, which changes nothing.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    docs = docs.select("text", "source", "lang", _share_of_ids(3).alias("part"), F.length("text").alias("n_chars"))
     counts = bpe.count_tokens(docs, bpe.read_definition()).withColumn("tokenizer", F.lit("word_bpe_49k"))
+    counts = saved(counts, "token_counts")
     folder = new_work_folder(spark, "token_totals")
-    token_rollup.commit(token_rollup.inserts(counts), folder, "documents")
+    late = F.coalesce(F.col("part") == 2, F.lit(False))
+    estimated = counts.where(late).withColumn("n_tokens", F.ceil(F.col("n_chars") / 4))
+    for batch, changes in (
+        ("counted", token_rollup.inserts(counts.where(~late))),
+        ("estimated", token_rollup.inserts(estimated)),
+        ("counted", token_rollup.inserts(counts.where(~late))),
+        ("revised", token_rollup.revisions(estimated, counts.where(late))),
+    ):
+        token_rollup.commit(changes, folder, batch)
     return token_rollup.totals(spark, folder)
 
 
