@@ -11,12 +11,13 @@ the tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork import tables
-from loomwork.operators import baskets, customers, recommend, returns
+from loomwork.operators import baskets, customers, recommend, returns, sales
 from loomwork.operators import retail as ops
 from loomwork.plans.common import materialize
 from loomwork.sources.keyed_text import keyed_line, write_keyed_lines
@@ -114,6 +115,14 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_retention(_lines(spark, folder))
 
 
+def monthly_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.monthly_sales_report(_lines(spark, folder))
+
+
+def forecast_product_demand(spark: SparkSession, folder: str, start: date | None = None) -> DataFrame:
+    return sales.forecast_product_demand(_lines(spark, folder), start)
+
+
 def recommend_products(
     spark: SparkSession, folder: str, k: int = 10, learn_from: Sequence[str] = ("2009-2010",)
 ) -> DataFrame:
@@ -303,3 +312,25 @@ SELECT cohort, CAST(month_no AS INTEGER) AS month_no, n_customers, coalesce(n_ac
        coalesce(n_active, 0) / n_customers AS retention
 FROM grid LEFT JOIN counts USING (cohort, month_no)
 """
+
+MONTHLY_SALES_REPORT_SQL = """
+    WITH lines AS (SELECT *, CAST(date_trunc('month', invoice_date) AS DATE) AS month FROM retail_lines),
+    products AS (
+        SELECT grouping(month, country) AS level, month, country, stock_code, sum(price * quantity) AS revenue
+        FROM lines GROUP BY CUBE (month, country), stock_code
+    ),
+    best AS (
+        SELECT level, month, country, stock_code FROM products
+        QUALIFY row_number() OVER (PARTITION BY level, month, country ORDER BY revenue DESC, stock_code) = 1
+    ),
+    report AS (
+        SELECT grouping(month, country) AS level, month, country, sum(price * quantity) AS revenue,
+            count(DISTINCT invoice) AS n_invoices, count(DISTINCT nullif(customer_id, '')) AS n_customers
+        FROM lines GROUP BY CUBE (month, country)
+    )
+    SELECT r.month, r.country, CAST(r.revenue AS DOUBLE), r.n_invoices, r.n_customers, b.stock_code, CAST(y.revenue AS DOUBLE)
+    FROM report r
+    JOIN best b ON b.level = r.level AND b.month IS NOT DISTINCT FROM r.month AND b.country IS NOT DISTINCT FROM r.country
+    LEFT JOIN report y
+        ON y.level = r.level AND y.month = r.month - INTERVAL 12 MONTH AND y.country IS NOT DISTINCT FROM r.country
+"""

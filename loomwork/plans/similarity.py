@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork import tables
-from loomwork.operators import coauthors, pairs, paper_copies, topics
+from loomwork.operators import coauthors, pairs, paper_copies, phrases, topics
 from loomwork.operators import similarity as ops
 from loomwork.plans.common import materialize, reused
 from loomwork.session import new_work_folder
@@ -135,6 +135,10 @@ def coauthor_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return coauthors.coauthor_ranking(_papers(spark, folder))
 
 
+def rising_paper_phrases(spark: SparkSession, folder: str, since: int | None = None, min_papers: int = 5) -> DataFrame:
+    return phrases.rising_phrases(_papers(spark, folder), since, min_papers)
+
+
 # File-to-file job over JSON Lines exports.
 
 
@@ -272,3 +276,23 @@ SELECT a AS id, b AS best_id, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rn FROM scored WHERE NOT same_vector)
 WHERE rn = 1
 """
+
+RISING_PAPER_PHRASES_SQL = f"""
+WITH {_VECTOR_CTES},
+words AS (SELECT * FROM tok WHERE regexp_matches(term, '[\\p{{L}}\\p{{N}}]')),
+starts AS (
+    SELECT a.id, a.term || ' ' || b.term AS two, a.term || ' ' || b.term || ' ' || c.term AS three
+    FROM words a
+    JOIN words b ON b.id = a.id AND b.sentence_no = a.sentence_no AND b.pos = a.pos + 1
+    LEFT JOIN words c ON c.id = a.id AND c.sentence_no = a.sentence_no AND c.pos = a.pos + 2
+),
+found AS (SELECT id, two AS phrase FROM starts UNION SELECT id, three FROM starts WHERE three IS NOT NULL),
+dated AS (SELECT id, year = (SELECT max(year) FROM papers) AS is_new FROM papers),
+counts AS (
+    SELECT phrase, count(*) FILTER (is_new) AS n_new, count(*) FILTER (NOT is_new) AS n_old
+    FROM found JOIN dated USING (id) GROUP BY phrase HAVING count(*) >= 5
+)
+SELECT phrase, n_new, n_old,
+       (n_new / (SELECT count(*) FROM dated WHERE is_new)) / (nullif(n_old, 0) / (SELECT count(*) FROM dated WHERE NOT is_new))
+FROM counts
+"""
