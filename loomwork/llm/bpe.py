@@ -267,9 +267,12 @@ def encode_documents(docs: DataFrame, definition: str, with_ids: bool = False) -
 
 
 def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
-    """``docs`` without ``text``, with the number of tokens of every text as ``n_tokens``; null texts have none."""
+    """``docs`` without ``text``, with the number of tokens of every text as ``n_tokens``; null texts have none.
+
+    A column ``n_tokens`` that ``docs`` already has is replaced.
+    """
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c not in ("text", "n_tokens")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = None

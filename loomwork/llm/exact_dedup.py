@@ -97,9 +97,9 @@ def deduplicate_in_batches(docs: DataFrame, table: str, batches: int = 3, bucket
 def without_duplicates(docs: DataFrame, table: str, buckets: int = BUCKETS) -> DataFrame:
     """The rows of ``docs`` that :func:`deduplicate` keeps, with their own columns."""
     marked = deduplicate(docs, table, buckets)
-    kept = marked.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    hashed = docs.withColumn("_digest", text_digest())
-    rows = hashed.join(kept, hashed.doc_id.eqNullSafe(kept._id) & (hashed._digest == kept._digest), "left_semi")
+    kept = marked.where("kept").select("doc_id", "text_sha256")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_digest().alias("digest"))
+    rows = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256")), "left_semi")
     if not marked.groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
-        rows = rows.dropDuplicates(["doc_id", "_digest"])
-    return rows.drop("_digest")
+        rows = rows.dropDuplicates(["id", "digest"])
+    return rows.select("row.*")

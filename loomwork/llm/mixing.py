@@ -90,6 +90,8 @@ def balanced_rates(docs: DataFrame, targets: DataFrame, ceiling: float) -> DataF
             break
         step = F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.col("excess") / F.col("slope")))
         tilts = sums.select("source", (F.col("tilt") - step).alias("tilt"))
+    else:
+        raise RuntimeError(f"document rates miss the word targets after {NEWTON_STEPS} Newton steps")
     known = tilts.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "right")
     known = known.select("_source", "source_size", "target", "tilt")
     rated = docs.join(known, docs.source.eqNullSafe(known._source)).drop("_source")
@@ -136,6 +138,9 @@ def mix_sources(
     ``taken`` (``copies * size``). Null texts have size 0. Null is a source of
     its own. No document is taken more than ``ceiling`` times, and the result
     depends only on the rows, not on their order or partitions.
+
+    Equal texts share one prior rate, so a text with many copies isn't repeated
+    as often as they are, as far as the source's target leaves a choice.
     """
     sized = saved(
         docs.select(
@@ -143,13 +148,15 @@ def mix_sources(
             "source",
             F.xxhash64("text").alias("content"),
             word_count().alias("size"),
-            F.lit(1.0).alias("prior"),
         ),
         "sizes",
     )
+    repeated = saved(sized.groupBy("content").agg(F.count("*").alias("rows")).where("rows > 1"), "repeated_texts")
+    prior = 1 / F.coalesce("rows", F.lit(1))
+    weighed = sized.join(repeated, "content", "left").withColumn("prior", prior).drop("rows")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(sizes, weights, share, ceiling), "targets")
-    mixed = whole_copies(balanced_rates(sized, targets, ceiling))
+    mixed = whole_copies(balanced_rates(saved(weighed, "weighed_sizes"), targets, ceiling))
     return mixed.select(
         "doc_id", "content", "size", "source_size", "target", "rate", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
@@ -157,9 +164,7 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`mix_sources` takes it."""
-    copies = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("content").alias("_content"))
-    copies = copies.agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    rows = docs.withColumn("_content", F.xxhash64("text"))
-    joined = rows.join(copies, rows.doc_id.eqNullSafe(copies._id) & (rows._content == copies._content))
-    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select([docs[c] for c in docs.columns])
+    copies = mix_sources(docs, **options).groupBy("doc_id", "content").agg(F.max("copies").cast("int").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    joined = rows.join(copies.where("copies > 0"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("content")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -24,15 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents of each class to learn from, at most; those with the smallest hash of their id are taken.
+# Toxic documents to learn from, at most, and clean ones for each of them. Those with the smallest hash of their id are taken.
 SAMPLE = 1000
+CLEAN_PER_TOXIC = 5
 WINDOW = 48
 WINDOWS = 4_000
 FEATURE_BITS = 18
 STEPS = 80
-# Evidence that makes a word of a toxic document a toxic token.
-LEAST_DOCUMENTS = 4
-LEAST_SHARE = 0.02
+# Evidence that makes a word of a toxic document a toxic token: different words that it follows, and its log-odds.
+LEAST_CONTEXTS = 5
 LEAST_LOG_ODDS = 3.4
 CACHED_WORDS = 400_000
 
@@ -84,18 +84,20 @@ class SpanTagger:
         shared: dict[str, str] = {}
         words = [[shared.setdefault(w, w) for w in t.lower().split()] for t in texts]
         parts = {w: features(w) for w in set().union(*words)}
-        seen = (Counter(), Counter())
+        seen, follows = (Counter(), Counter()), {}
         for ws, label in zip(words, toxic):
             seen[label].update({f for w in set(ws) for f in parts[w]})
+            for before, w in zip(["", *ws], ws) if label else ():
+                for f in parts[w]:
+                    follows.setdefault(f, set()).add(before)
         n = [max(1, len(toxic) - sum(toxic)), max(1, sum(toxic))]
 
         def stands_out(feature: str) -> bool:
             odds = np.log((seen[1][feature] + 0.5) / n[1]) - np.log((seen[0][feature] + 0.5) / n[0])
             return odds >= LEAST_LOG_ODDS
 
-        # Rare words that stand out come from copies of a few toxic texts.
-        least = max(LEAST_DOCUMENTS, LEAST_SHARE * n[1])
-        evidence = {f for f, count in seen[1].items() if count >= least and stands_out(f)}
+        # In copies and near copies of a toxic text its rare words stand out too, but they follow the same words.
+        evidence = {f for f, before in follows.items() if len(before) >= LEAST_CONTEXTS and stands_out(f)}
         marked = {
             w for w, own in parts.items() if not evidence.isdisjoint(own) and (own[0] in evidence or not seen[0][own[0]])
         }
@@ -191,15 +193,15 @@ class SpanTagger:
 
 
 def train_tagger(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SpanTagger:
-    """Learn from at most ``sample`` labelled documents of each class.
+    """Learn from at most ``sample`` toxic and ``CLEAN_PER_TOXIC * sample`` clean labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other rows are ignored).
     Without any toxic example the tagger finds nothing toxic.
     """
     chosen = [
         labels.where(F.col("toxic") == label).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-        for label in (0, 1)
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        for label, most in ((0, CLEAN_PER_TOXIC * sample), (1, sample))
     ]
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen[0].union(chosen[1]), "doc_id")
     rows = sorted(rows.select("doc_id", "text", "toxic").collect())
