@@ -83,13 +83,19 @@ class SpanTagger:
     def train(cls, texts: list[str], toxic: list[int]) -> SpanTagger:
         shared: dict[str, str] = {}
         words = [[shared.setdefault(w, w) for w in t.lower().split()] for t in texts]
-        parts = {w: features(w) for w in set().union(*words)}
-        seen, follows = (Counter(), Counter()), {}
+        parts = {w: features(w) for ws, label in zip(words, toxic) if label for w in ws}
+        follows: dict[str, set[str]] = {}
         for ws, label in zip(words, toxic):
-            seen[label].update({f for w in set(ws) for f in parts[w]})
             for before, w in zip(["", *ws], ws) if label else ():
                 for f in parts[w]:
-                    follows.setdefault(f, set()).add(before)
+                    known = follows.setdefault(f, set())
+                    if len(known) < LEAST_CONTEXTS:
+                        known.add(before)
+        # Only features of toxic documents can be evidence, so no others are counted.
+        counted = {w: parts[w] if w in parts else [f for f in features(w) if f in follows] for w in shared}
+        seen = (Counter(), Counter())
+        for ws, label in zip(words, toxic):
+            seen[label].update({f for w in set(ws) for f in counted[w]})
         n = [max(1, len(toxic) - sum(toxic)), max(1, sum(toxic))]
 
         def stands_out(feature: str) -> bool:
@@ -97,30 +103,33 @@ class SpanTagger:
             return odds >= LEAST_LOG_ODDS
 
         # In copies and near copies of a toxic text its rare words stand out too, but they follow the same words.
-        evidence = {f for f, before in follows.items() if len(before) >= LEAST_CONTEXTS and stands_out(f)}
+        evidence = {f for f, before in follows.items() if len(before) == LEAST_CONTEXTS and stands_out(f)}
         marked = {
             w for w, own in parts.items() if not evidence.isdisjoint(own) and (own[0] in evidence or not seen[0][own[0]])
         }
         rng = np.random.Generator(np.random.PCG64(5))
-        chains, tags, pure = [], [], []
-        for ws, label in zip(words, toxic):
+        chains, pure = [], []
+        for at, (ws, label) in enumerate(zip(words, toxic)):
             for start in range(0, len(ws), WINDOW):
-                chain = ws[start : start + WINDOW]
-                tag = [int(label == 1 and w in marked) for w in chain]
-                (chains if any(tag) else pure).append(chain)
-                if any(tag):
-                    tags.append(tag)
+                found = label == 1 and not marked.isdisjoint(ws[start : start + WINDOW])
+                (chains if found else pure).append((at, start))
         if not chains:
             return cls(np.zeros(_MASK + 1), -8.0, np.zeros((2, 2)))
-        picked = [rng.permutation(len(x))[:WINDOWS] for x in (chains, pure)]
-        rows = [(chains[i], tags[i]) for i in picked[0]] + [(pure[i], [0] * len(pure[i])) for i in picked[1]]
+        rows = []
+        for places in (chains, pure):
+            for at, start in (places[i] for i in rng.permutation(len(places))[:WINDOWS]):
+                chain = words[at][start : start + WINDOW]
+                rows.append((chain, [int(toxic[at] == 1 and w in marked) for w in chain]))
+        del words, shared, parts, counted, follows, seen
         tagger = cls._fit(rows)
         tagger._calibrate(texts[::3], toxic[::3])
         return tagger
 
     def _calibrate(self, texts: list[str], toxic: list[int]) -> None:
         """Move the zero of the log-odds to where it parts the labelled documents best."""
-        scores = np.array([score for score, _ in self.score(texts, {})])
+        known: dict[str, float] = {}
+        blocks = (texts[at : at + 500] for at in range(0, len(texts), 500))
+        scores = np.array([score for block in blocks for score, _ in self.score(block, known)])
         odds, label = np.log((scores + 1e-9) / (1 - scores + 1e-9)), np.array(toxic)
         order = np.argsort(odds)
         odds, label = odds[order], label[order]
