@@ -80,3 +80,17 @@ def test_empty_and_repeated_documents(spark):
     docs = spark.createDataFrame([(7, "a b c"), (7, "a b c"), (None, "a b c"), (9, None)], "doc_id long, text string")
     got = [tuple(r) for r in simhash.simhash_groups(docs, 3).orderBy(F.col("doc_id").asc_nulls_first()).collect()]
     assert [(r[0], r[2]) for r in got] == [(None, 7), (7, 7), (7, 7), (9, 9)]
+
+
+def test_keys_and_neighbours_are_never_broadcast(spark):
+    plans = {}
+
+    class Recorded(WorkTables):
+        def save(self, df, name):
+            plans[name] = df._jdf.queryExecution().executedPlan().toString()
+            return super().save(df, name)
+
+    prints = spark.range(100).select(F.col("id").alias("print"))
+    simhash._links(prints, Recorded(spark))
+    assert "SortMergeJoin" in plans["segments"] and "Broadcast" not in plans["segments"]
+    assert "SortMergeJoin [centre" in plans["links"]
