@@ -27,12 +27,16 @@ from pyspark.sql import functions as F
 
 from loomwork.functions import text
 from loomwork.operators.ranking import top_k
+from loomwork.operators.sizing import dealt
 
 EQUAL_TOLERANCE = 1e-12
 
 # The query vector is joined by broadcast up to this many terms, by shuffle beyond.
 QUERY_BROADCAST_LIMIT = 1_000_000
 
+# Papers that one task turns into terms, about. Their terms take some hundred times the room of the text.
+PAPERS_PER_TASK = 5_000
+
 
 def paper_text(papers: DataFrame) -> DataFrame:
     """Id and summary with every line feed replaced by one space."""
@@ -51,7 +55,7 @@ def documents(papers: DataFrame, partitioned: bool = True) -> DataFrame:
     """``(id, sentences, n_sentences)`` per paper, hash-partitioned by id."""
     docs = paper_text(papers).select("id", text.sentences(F.col("summary")).alias("sentences"))
     if partitioned:
-        docs = docs.repartition("id")
+        docs = dealt(docs, papers.count(), PAPERS_PER_TASK, "id")
     return docs.withColumn("n_sentences", F.size("sentences"))
 
 

@@ -183,3 +183,10 @@ def test_small_collections_miss_no_similar_paper(spark):
         found = {r.id: r.similarity for r in pairs.approx_best_match_for_all(vectors.select("id").distinct(), vectors).collect()}
         best = {i: max((len(s & o) / 4 for o in sets.values() if o != s), default=0) for i, s in sets.items()}
         assert all(found.get(i, 0) >= b - 0.05 for i, b in best.items() if b >= 0.5)
+
+
+def test_more_papers_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ops, "PAPERS_PER_TASK", 10)
+    papers = spark.range(400).select(F.col("id").cast("string").alias("id"), F.lit("One sentence. And another.").alias("summary"))
+    tasks = ops.documents(papers).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 30 and max(row["count"] for row in tasks) < 40
