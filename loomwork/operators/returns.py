@@ -19,8 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomwork.operators.retail import known_customer_lines
+from loomwork.operators.sizing import dealt
 
 KEYS = ("customer_id", "stock_code")
+# Lines that one task sorts, about.
+LINES_PER_TASK = 500_000
 
 
 def match_returns_to_purchases(lines: DataFrame) -> DataFrame:
@@ -34,10 +37,9 @@ def match_returns_to_purchases(lines: DataFrame) -> DataFrame:
     bought, returned = F.greatest("quantity", F.lit(0)), F.greatest(-F.col("quantity"), F.lit(0))
     in_time = Window.partitionBy(*KEYS).orderBy("invoice_date", F.col("quantity") < 0, "invoice")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moved = known_customer_lines(lines).where("quantity <> 0").select(*KEYS, "invoice_date", "invoice", "quantity")
     counted = (
-        known_customer_lines(lines)
-        .where("quantity <> 0")
-        .select(*KEYS, "invoice_date", "invoice", "quantity")
+        dealt(moved, lines.count(), LINES_PER_TASK, *KEYS)
         .withColumn("bought", F.sum(bought).over(so_far))
         .withColumn("returned", F.sum(returned).over(so_far))
         .withColumn("missing", F.greatest(F.max(F.col("returned") - F.col("bought")).over(so_far), F.lit(0)))

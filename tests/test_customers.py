@@ -190,3 +190,15 @@ def test_a_buyer_of_nearly_everything_gets_what_is_left(spark):
     got = recommend.recommend_products(lines_of(spark, rows), k=5).groupBy("customer_id").agg(F.collect_set("stock_code").alias("codes"))
     codes = {r.customer_id: set(r.codes) for r in got.collect()}
     assert codes["all"] == {"P30", "P31"} and len(codes["few"]) == 5
+
+
+def test_more_lines_are_matched_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(returns, "LINES_PER_TASK", 10)
+    text = F.col("id").cast("string")
+    bought = spark.range(200).select(
+        text.alias("customer_id"), F.lit("p").alias("stock_code"), text.alias("invoice"), F.lit(2).alias("quantity"), F.lit(1).alias("invoice_date")
+    )
+    back = bought.withColumns({"quantity": F.lit(-1), "invoice_date": F.lit(2), "invoice": F.concat(F.lit("C"), "invoice")})
+    found = returns.match_returns_to_purchases(bought.union(back))
+    assert found.where("units = 1 AND return_invoice = 'C' || purchase_invoice").count() == 200
+    assert found.select(F.spark_partition_id()).distinct().count() > 20
