@@ -175,13 +175,12 @@ def merge_period_revenue_job(spark: SparkSession, csv_paths: str | Sequence[str]
     The table is partitioned by period and written with dynamic partition
     overwrite: the periods that the files are named for are replaced whole
     and all other periods stay untouched, so running a file again, or a late
-    file of an earlier period, never double counts. Periods with anonymous
-    lines also get a marker row (null customer), so a file naming no customer
+    file of an earlier period, never double counts. Every
+    period also gets marker rows (null customer), so a file naming no customer
     still clears its period; ``read_period_revenue`` leaves markers out.
     """
     revenue = ops.period_revenue_with_markers(scan_retail_csv(spark, csv_paths))
-    named = scan_periods(spark, csv_paths).join(revenue.select("period").distinct(), "period", "left_anti")
-    revenue = revenue.unionByName(named, allowMissingColumns=True)
+    revenue = revenue.unionByName(scan_periods(spark, csv_paths), allowMissingColumns=True)
     (
         revenue.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -29,7 +29,7 @@ LINE_COLUMNS = COLUMNS + ["period"]
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # '<period>.csv', or a part file inside a folder named '<period>.csv'.
-PERIOD_FROM_PATH = r"([^/]+)\.csv(?:/[^/]*)?$"
+PERIOD_FROM_PATH = r"(?:^|/)([^/]+)\.csv(?:/[^/]*)?$"
 
 
 def period_of_file() -> Column:
@@ -38,8 +38,9 @@ def period_of_file() -> Column:
 
 
 def scan_periods(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The distinct ``period`` of the files, also of those with nothing but a header."""
-    return spark.read.text([paths] if isinstance(paths, str) else list(paths)).select(period_of_file().alias("period")).distinct()
+    """The distinct ``period`` of the files, also of those with nothing but a header. No file is opened."""
+    files = spark.read.format("binaryFile").load([paths] if isinstance(paths, str) else list(paths)).where("length > 0")
+    return files.select(period_of_file().alias("period")).distinct()
 
 
 def _strict(raw: Column, parsed: Column, what: str) -> Column:

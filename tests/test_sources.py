@@ -116,3 +116,15 @@ def test_period_name_with_a_space_and_a_file_without_lines(spark, scratch):
     assert [tuple(r) for r in retail.read_period_revenue(spark, table).collect()] == [("Year 2009+10", "7", 3.0)]
     retail.merge_period_revenue_job(spark, f"{scratch}/second/Year 2009+10.csv", table)
     assert retail.read_period_revenue(spark, table).count() == 0
+
+
+def test_periods_are_named_without_opening_files(spark, tmp_path):
+    from loomwork.sources.retail import scan_periods
+
+    (tmp_path / "a.csv").mkdir()
+    for name, text in (("a.csv/part-0", "x"), ("b c.csv", "x"), ("empty.csv", "")):
+        (tmp_path / name).write_text(text)
+    periods = scan_periods(spark, [str(tmp_path / name) for name in ("a.csv", "b c.csv", "empty.csv")])
+    assert {r.period for r in periods.collect()} == {"a", "b c"}
+    plan = periods._jdf.queryExecution().executedPlan().toString()
+    assert "binaryFile" in plan and "content" not in plan
